@@ -310,7 +310,7 @@ def run_sweep(
     skipped, so a stopped sweep resumes where it stopped.
     """
     results_dir = f"{state_dir}/results"
-    done_frame = _recorded(spark, results_dir)
+    done_frame = _recorded(spark, f"{results_dir}/*")
     done = set() if done_frame is None else {r["setting"] for r in done_frame.select("setting").collect()}
     staged = {name: _stage_input(spark, df, f"{state_dir}/{name}").cache() for name, df in inputs.items()}
     for name, p in settings:
