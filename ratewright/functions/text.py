@@ -40,11 +40,17 @@ def split_fields(line: Column | str, sep: str = ",") -> Column:
     field and a line of separators none. Fields are not trimmed.
     """
     line = F.col(line) if isinstance(line, str) else line
-    q = _quote(sep)
-    stripped = F.regexp_replace(line, f"(?:{q})+\\z", "")
+    if len(sep) == 1:
+        # One character: strip it from the end without a regex, and let the
+        # JVM's single-character split fast path do the rest.
+        stripped = F.rtrim(line, F.lit(sep))
+        pattern = sep if sep not in ".$|()[{^?*+\\" else "\\" + sep
+    else:
+        pattern = _quote(sep)
+        stripped = F.regexp_replace(line, f"(?:{pattern})+\\z", "")
     return (
         F.when((F.length(line) > 0) & (F.length(stripped) == 0), F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, q, -1))
+        .otherwise(F.split(stripped, pattern, -1))
     )
 
 

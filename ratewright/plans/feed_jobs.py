@@ -19,7 +19,7 @@ from ratewright.operators import reports
 from ratewright.plans.sql_text import PARSED_RATING_LINES, fields, md5_bucket
 from ratewright.session import run_dir
 from ratewright.sources import ratings as rsrc
-from ratewright.sources.lines import filter_min_fields, read_table, scan_delimited
+from ratewright.sources.lines import filter_min_fields, read_table, scan_delimited, select_where
 
 SNAPSHOT_DAY = dt.date(2026, 11, 15)
 
@@ -58,10 +58,9 @@ def store_typed_ratings(lines: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write typed ratings (by feed_day) and the quarantine side table under ``out_dir``."""
     parsed = rsrc.parse_rating_lines(lines)
     ratings_path, quarantine_path = f"{out_dir}/ratings", f"{out_dir}/quarantine"
-    parsed.where(F.col("reason").isNull()).select(*rsrc.RATING_COLUMNS).write.partitionBy("feed_day").parquet(
-        ratings_path
-    )
-    parsed.where(F.col("reason").isNotNull()).select(*rsrc.QUARANTINE_COLUMNS).write.parquet(quarantine_path)
+    ok = select_where(parsed, F.col("reason").isNull(), rsrc.RATING_COLUMNS)
+    ok.write.partitionBy("feed_day").parquet(ratings_path)
+    select_where(parsed, F.col("reason").isNotNull(), rsrc.QUARANTINE_COLUMNS).write.parquet(quarantine_path)
     return ratings_path, quarantine_path
 
 

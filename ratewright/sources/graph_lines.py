@@ -22,7 +22,7 @@ def load_vertices(lines: DataFrame, on_error: str = "fail") -> DataFrame:
         F.get(F.col("f"), 1).alias("attr1"),
         F.get(F.col("f"), 2).alias("attr2"),
     )
-    return keep_valid(df, F.col("id").isNotNull(), on_error, "vertex").select("id", "attr1", "attr2")
+    return keep_valid(df, F.col("id").isNotNull(), on_error, "vertex", ["id", "attr1", "attr2"])
 
 
 def load_edges(lines: DataFrame, on_error: str = "fail") -> DataFrame:
@@ -37,4 +37,4 @@ def load_edges(lines: DataFrame, on_error: str = "fail") -> DataFrame:
         F.get(F.col("f"), 2).alias("attr"),
     )
     valid = F.col("src").isNotNull() & F.col("dst").isNotNull()
-    return keep_valid(df, valid, on_error, "edge").select("src", "dst", "attr")
+    return keep_valid(df, valid, on_error, "edge", ["src", "dst", "attr"])

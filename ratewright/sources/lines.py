@@ -16,9 +16,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+
+    A small table stored as one Parquet row group is scanned by one task, and
+    every step before the first shuffle would run on it alone. Large inputs
+    already arrive in at least as many splits as there are cores and are left
+    untouched, so this costs a shuffle only where the data is small.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
+    """A Parquet table ``<tables_dir>/<name>.parquet``, spread over the cluster's cores."""
+    return spread(spark.read.parquet(table_path(tables_dir, name)), min_partitions)
 
 
 def read_text_lines(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
@@ -49,17 +61,28 @@ def check_on_error(on_error: str) -> None:
         raise ValueError(f"on_error must be one of {ON_ERROR_MODES}, got {on_error!r}")
 
 
-def keep_valid(df: DataFrame, valid: Column, on_error: str, what: str) -> DataFrame:
-    """Keep rows where ``valid`` holds.
+def select_where(df: DataFrame, cond: Column, columns: list[str]) -> DataFrame:
+    """``df.where(cond).select(columns)``, evaluating ``cond`` after the projection.
+
+    A plain filter over parsed columns is pushed below the projection that
+    parses them, and Catalyst then inlines the whole parse into the filter
+    (once per reference). Emitting the kept row through a generator keeps
+    the parse computed once per line.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    return df.select(F.inline(F.when(cond, F.array(row)))).select(*columns)
+
+
+def keep_valid(df: DataFrame, valid: Column, on_error: str, what: str, columns: list[str]) -> DataFrame:
+    """Rows where ``valid`` holds, projected to ``columns``.
 
     With ``on_error='fail'`` an invalid row raises inside the task, so the job
     fails and writes nothing instead of silently losing rows.
     """
     check_on_error(on_error)
-    if on_error == "drop":
-        return df.where(valid)
-    return df.where(
-        F.when(F.coalesce(valid, F.lit(False)), F.lit(True)).otherwise(
+    ok = F.coalesce(valid, F.lit(False))
+    if on_error == "fail":
+        ok = F.when(ok, F.lit(True)).otherwise(
             F.raise_error(F.concat(F.lit(f"invalid {what} line: "), F.coalesce(F.col("line"), F.lit("<null>"))))
         )
-    )
+    return select_where(df, ok, columns)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.text import is_blank, parse_int, parse_number, split_fields
-from ratewright.sources.lines import keep_valid
+from ratewright.sources.lines import keep_valid, select_where
 
 EXPLICIT = "explicit"
 PLAYS = "plays"
@@ -60,13 +60,13 @@ def load_ratings(lines: DataFrame, feed: str | None = None, on_error: str = "fai
     """
     parsed = parse_rating_lines(_feed_filter(lines, feed))
     valid: Column = F.col("reason").isNull()
-    return keep_valid(parsed, valid, on_error, "rating").select(*RATING_COLUMNS)
+    return keep_valid(parsed, valid, on_error, "rating", RATING_COLUMNS)
 
 
 def rating_quarantine(lines: DataFrame, feed: str | None = None) -> DataFrame:
     """Every rejected rating line with the first reason it fails."""
     parsed = parse_rating_lines(_feed_filter(lines, feed))
-    return parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return select_where(parsed, F.col("reason").isNotNull(), QUARANTINE_COLUMNS)
 
 
 def all_user_ids(lines: DataFrame) -> DataFrame:
