@@ -22,10 +22,14 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A small table stored as one Parquet row group is scanned by one task, and
     every step before the first shuffle would run on it alone. Large inputs
     already arrive in at least as many splits as there are cores and are left
-    untouched, so this costs a shuffle only where the data is small.
+    untouched, so this costs a shuffle only where the data is small. Rows are
+    placed by a hash of their whole content: deterministic on a retry, and
+    without the local sort a round-robin repartition needs for that.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, F.xxhash64(*[F.col(c) for c in df.columns]))
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
