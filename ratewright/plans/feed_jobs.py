@@ -178,12 +178,14 @@ def upsert_ratings_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
     The third merge repeats all input and must leave the table unchanged.
     """
-    ratings = load_ratings_job(spark, tables_dir)
+    ratings = load_ratings_job(spark, tables_dir).persist()
     table_dir = run_dir(spark, "latest-ratings")
     half = dt.date(2026, 10, 31)
     merge_into_latest(spark, table_dir, ratings.where(F.col("feed_day") <= F.lit(half)), 0)
     merge_into_latest(spark, table_dir, ratings.where(F.col("feed_day") > F.lit(half)), 1)
-    return spark.read.parquet(merge_into_latest(spark, table_dir, ratings, 2))
+    final = merge_into_latest(spark, table_dir, ratings, 2)
+    ratings.unpersist()
+    return spark.read.parquet(final)
 
 
 UPSERT_RATINGS_LATEST_SQL = f"""
