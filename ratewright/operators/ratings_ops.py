@@ -59,14 +59,28 @@ def train_test_split_keyed(
     return ratings.withColumn("split", F.when(bucket < train_percent, "train").otherwise("test"))
 
 
-def train_test_split_random(ratings: DataFrame, train_fraction: float = 0.6, seed: int = SPLIT_SEED) -> DataFrame:
+def random_draw(df: DataFrame, seed: int = SPLIT_SEED, name: str = "_draw") -> DataFrame:
+    """Add a seeded uniform draw per row.
+
+    Call it directly on a scan, before any shuffle: the draw follows each
+    task's row order, which is fixed for the same files and split settings but
+    not after an exchange.
+    """
+    return df.withColumn(name, F.rand(seed))
+
+
+def train_test_split_random(
+    ratings: DataFrame, train_fraction: float = 0.6, seed: int = SPLIT_SEED, draw: str | None = None
+) -> DataFrame:
     """Add ``split``: each row is 'train' with probability ``train_fraction``.
 
     One pass with a seeded per-row draw: sides are disjoint by construction and
-    no row is read twice. Like ``randomSplit``, the draw is reproducible for
-    the same input files and partitioning.
+    no row is read twice. Pass ``draw`` to use a column made by
+    ``random_draw`` on the scan, which keeps the split reproducible however
+    the rows are shuffled afterwards.
     """
-    return ratings.withColumn("split", F.when(F.rand(seed) < train_fraction, "train").otherwise("test"))
+    u = F.col(draw) if draw else F.rand(seed)
+    return ratings.withColumn("split", F.when(u < train_fraction, "train").otherwise("test"))
 
 
 def _latest_order(df: DataFrame) -> Column:

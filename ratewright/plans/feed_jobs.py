@@ -19,7 +19,7 @@ from ratewright.operators import reports
 from ratewright.plans.sql_text import PARSED_RATING_LINES, fields, md5_bucket
 from ratewright.session import run_dir
 from ratewright.sources import ratings as rsrc
-from ratewright.sources.lines import filter_min_fields, read_table, scan_delimited, select_where
+from ratewright.sources.lines import filter_min_fields, read_table, scan_delimited, select_where, spread, table_path
 
 SNAPSHOT_DAY = dt.date(2026, 11, 15)
 
@@ -140,7 +140,11 @@ FROM valid_ratings WHERE feed = 'explicit'
 
 
 def train_test_split_random_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    split = ops.train_test_split_random(explicit_ratings(spark, tables_dir))
+    """Seeded 60/40 split; the draw is taken on the scan so reruns reproduce it."""
+    scan = spark.read.parquet(table_path(tables_dir, "rating_lines")).where(F.col("feed") == rsrc.EXPLICIT)
+    parsed = rsrc.parse_rating_lines(spread(ops.random_draw(scan)))
+    kept = select_where(parsed, F.col("reason").isNull(), [*rsrc.RATING_COLUMNS, "_draw"])
+    split = ops.train_test_split_random(kept, draw="_draw")
     return split.select("feed_day", "user_id", "item_id", "rating", "split")
 
 

@@ -217,7 +217,8 @@ def train_report_save(
     model = als_ops.als_train(ratings, params)
     metrics = regression_error(als_ops.score_with_model(ratings, model)).first().asDict()
     path = models.save_model_version(model, model_base)
-    log.info("%s: MSE: %s, RMSE: %s", run, metrics["mse"], metrics["rmse"])
+    log.info("%s saved to %s", run, path)
+    log.info("MSE: %s, RMSE: %s", metrics["mse"], metrics["rmse"])
     return metrics, path
 
 

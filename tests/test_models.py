@@ -169,3 +169,15 @@ def test_rank_sweep_resumes_without_refitting(spark, tables, scratch_dir):
     again = {r["rank"]: r["mse"] for r in model_jobs.als_rank_sweep(lines, scratch_dir, grid=grid).collect()}
     assert again == {r["rank"]: r["mse"] for r in both}
     assert all(r["rmse"] == pytest.approx(np.sqrt(r["mse"])) for r in both)
+
+
+def test_random_split_is_reproducible_and_near_sixty_percent(spark, tables):
+    a = feed_jobs.train_test_split_random_job(spark, tables)
+    b = feed_jobs.train_test_split_random_job(spark, tables)
+    key = ["feed_day", "user_id", "item_id", "rating", "split"]
+    ra, rb = sorted(tuple(r) for r in a.select(*key).collect()), sorted(tuple(r) for r in b.select(*key).collect())
+    assert ra == rb
+    n = len(ra)
+    share = sum(1 for r in ra if r[-1] == "train") / n
+    assert abs(share - 0.6) <= 4 * np.sqrt(0.24 / n)
+    assert n == feed_jobs.explicit_ratings(spark, tables).count()
