@@ -1,0 +1,182 @@
+"""ALS whose per-user work is split across tasks, for feeds with very heavy users.
+
+Blocked ALS solves each user inside the block that owns it, so one account
+holding a large share of all ratings makes one task as long as a large share
+of every half-sweep. Here a half-sweep is three Spark steps instead:
+
+1. ratings are joined to the fixed side's factors (broadcast when the fixed
+   side is small enough, otherwise a shuffle join that adaptive execution
+   splits for hot keys);
+2. each task turns its rows into partial normal equations per user with NumPy
+   (``sum v v^T``, ``sum r v``, counts); a heavy user yields one small partial
+   row per task, whatever its number of ratings;
+3. partials are summed per user with a partially aggregated vector sum and
+   every user's rank x rank system is solved in batches.
+
+The objective is the one blocked ALS minimises (no biases, lambda scaled by
+each side's observation count; implicit feedback with confidence
+``1 + alpha * r``), and sweeps alternate items then users like it. Factors are
+checkpointed to the shared folder after every sweep.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.storagelevel import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ratewright.session import ensure_checkpoint_dir
+
+# Largest fixed-side factor table broadcast to the join, in bytes.
+BROADCAST_LIMIT = 256 * 1024 * 1024
+ROW_CHUNK = 2048
+
+
+@dataclass
+class FactorModel:
+    """Fitted factors with the same table layout as ``ALSModel``."""
+
+    userFactors: DataFrame
+    itemFactors: DataFrame
+    rank: int
+
+
+def _init_factors(ids: DataFrame, rank: int, seed: int, salt: int) -> DataFrame:
+    """Unit-length starting vectors drawn from a hash of (id, seed), so they do not depend on layout."""
+    raw = F.transform(
+        F.sequence(F.lit(0), F.lit(rank - 1)),
+        lambda j: (F.pmod(F.xxhash64(F.col("id"), F.lit(seed), F.lit(salt), j), F.lit(1 << 30)) / float(1 << 30)) - 0.5,
+    )
+    norm = F.sqrt(F.aggregate(raw, F.lit(0.0), lambda acc, x: acc + x * x))
+    return ids.select("id", F.transform(raw, lambda x: (x / norm).cast("float")).alias("features"))
+
+
+def _partial_sums(rank: int, implicit: bool, alpha: float):
+    """Per task: for each key in a batch, n, then the flattened k*k matrix term and the k-vector term."""
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pdf = pdf.sort_values("key", kind="stable")
+            keys = pdf["key"].to_numpy()
+            r = pdf["rating"].to_numpy(dtype=np.float64)
+            v = np.stack(pdf["f"].to_numpy()).astype(np.float64)
+            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+            uniq = keys[starts]
+            mats = np.zeros((len(uniq), rank, rank))
+            vecs = np.zeros((len(uniq), rank))
+            group = np.repeat(np.arange(len(uniq)), np.diff(np.r_[starts, len(keys)]))
+            if implicit:
+                c = alpha * np.abs(r)
+                w_mat = c
+                w_vec = np.where(r > 0, 1.0 + c, 0.0)
+            else:
+                w_mat = np.ones_like(r)
+                w_vec = r
+            for lo in range(0, len(keys), ROW_CHUNK):
+                hi = min(lo + ROW_CHUNK, len(keys))
+                vv = v[lo:hi]
+                np.add.at(mats, group[lo:hi], np.einsum("n,ni,nj->nij", w_mat[lo:hi], vv, vv))
+                np.add.at(vecs, group[lo:hi], vv * w_vec[lo:hi, None])
+            counts = np.diff(np.r_[starts, len(keys)])
+            if implicit:
+                counts = np.add.reduceat((r > 0).astype(np.int64), starts)
+            yield pd.DataFrame(
+                {
+                    "key": uniq.astype(np.int32),
+                    "n": counts.astype(np.int64),
+                    "s": list(np.concatenate([mats.reshape(len(uniq), -1), vecs], axis=1)),
+                }
+            )
+
+    return run
+
+
+def _solver(rank: int, reg: float, yty: np.ndarray | None):
+    def run(batches):
+        eye = np.eye(rank)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            s = np.stack(pdf["s"].to_numpy())
+            n = pdf["n"].to_numpy(dtype=np.float64)
+            a = s[:, : rank * rank].reshape(-1, rank, rank) + (reg * n)[:, None, None] * eye
+            if yty is not None:
+                a = a + yty
+            b = s[:, rank * rank :]
+            x = np.linalg.solve(a, b[..., None])[..., 0]
+            yield pd.DataFrame({"id": pdf["key"].to_numpy(dtype=np.int32), "features": list(x.astype(np.float32))})
+
+    return run
+
+
+def _gram(fixed: DataFrame, rank: int) -> np.ndarray:
+    """``Y^T Y`` over all factors of the fixed side (implicit feedback), as one aggregate."""
+    outer = F.transform(
+        F.sequence(F.lit(0), F.lit(rank * rank - 1)),
+        lambda j: F.get(F.col("features"), (j / rank).cast("int")).cast("double")
+        * F.get(F.col("features"), (j % rank).cast("int")).cast("double"),
+    )
+    total = fixed.select(array_to_vector(outer).alias("o")).agg(Summarizer.sum(F.col("o")).alias("s")).first()["s"]
+    return np.asarray(total.toArray()).reshape(rank, rank)
+
+
+def _solve_side(
+    ratings: DataFrame, fixed: DataFrame, key: str, other: str, rank: int, reg: float, implicit: bool, alpha: float
+) -> DataFrame:
+    f = fixed.select(F.col("id").cast("int").alias(other), F.col("features").alias("f"))
+    n_fixed = fixed.count()
+    if n_fixed * (4 * rank + 48) <= BROADCAST_LIMIT:
+        f = F.broadcast(f)
+    joined = ratings.select(F.col(key).alias("key"), other, "rating").join(f, other).select("key", "rating", "f")
+    partial = joined.mapInPandas(_partial_sums(rank, implicit, alpha), "key int, n bigint, s array<double>")
+    summed = partial.groupBy("key").agg(
+        F.sum("n").alias("n"), Summarizer.sum(array_to_vector(F.col("s"))).alias("s")
+    )
+    yty = _gram(fixed, rank) if implicit else None
+    return summed.select("key", "n", vector_to_array(F.col("s")).alias("s")).mapInPandas(
+        _solver(rank, reg, yty), "id int, features array<float>"
+    )
+
+
+def als_train_partial(
+    ratings: DataFrame, rank: int, max_iter: int, reg: float, seed: int = 11, implicit: bool = False, alpha: float = 1.0
+) -> FactorModel:
+    """Fit ALS on ``user_id, item_id, rating`` rows with per-task partial normal equations."""
+    ensure_checkpoint_dir(ratings.sparkSession)
+    data = ratings.select(F.col("user_id").cast("int"), F.col("item_id").cast("int"), F.col("rating").cast("double"))
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    users = _init_factors(data.select(F.col("user_id").alias("id")).distinct(), rank, seed, 1).checkpoint()
+    items = _init_factors(data.select(F.col("item_id").alias("id")).distinct(), rank, seed, 2).checkpoint()
+    for _ in range(max_iter):
+        items = _solve_side(data, users, "item_id", "user_id", rank, reg, implicit, alpha).checkpoint()
+        users = _solve_side(data, items, "user_id", "item_id", rank, reg, implicit, alpha).checkpoint()
+    data.unpersist()
+    return FactorModel(users, items, rank)
+
+
+def heaviest_share(ratings: DataFrame) -> float:
+    """Largest share of all ratings held by a single user or a single item.
+
+    One pass: grouping sets count per user, per item and in total in the same
+    partially aggregated job, and only three numbers reach the driver.
+    """
+    counts = ratings.groupingSets([["user_id"], ["item_id"], []], "user_id", "item_id").agg(
+        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("g")
+    )
+    # grouping_id: 1 = per user (item rolled up), 2 = per item, 3 = total.
+    top = counts.agg(
+        F.max(F.when(F.col("g") == 1, F.col("n"))).alias("user"),
+        F.max(F.when(F.col("g") == 2, F.col("n"))).alias("item"),
+        F.max(F.when(F.col("g") == 3, F.col("n"))).alias("total"),
+    ).first()
+    if not top["total"]:
+        return 0.0
+    return max(top["user"] or 0, top["item"] or 0) / top["total"]
