@@ -129,10 +129,10 @@ def _gram(fixed: DataFrame, rank: int) -> np.ndarray:
 
 
 def _solve_side(
-    ratings: DataFrame, fixed: DataFrame, key: str, other: str, rank: int, reg: float, implicit: bool, alpha: float
+    ratings: DataFrame, fixed: DataFrame, n_fixed: int, key: str, other: str, rank: int, reg: float,
+    implicit: bool, alpha: float,
 ) -> DataFrame:
     f = fixed.select(F.col("id").cast("int").alias(other), F.col("features").alias("f"))
-    n_fixed = fixed.count()
     if n_fixed * (4 * rank + 48) <= BROADCAST_LIMIT:
         f = F.broadcast(f)
     joined = ratings.select(F.col(key).alias("key"), other, "rating").join(f, other).select("key", "rating", "f")
@@ -155,9 +155,10 @@ def als_train_partial(
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     users = _init_factors(data.select(F.col("user_id").alias("id")).distinct(), rank, seed, 1).checkpoint()
     items = _init_factors(data.select(F.col("item_id").alias("id")).distinct(), rank, seed, 2).checkpoint()
+    n_users, n_items = users.count(), items.count()
     for _ in range(max_iter):
-        items = _solve_side(data, users, "item_id", "user_id", rank, reg, implicit, alpha).checkpoint()
-        users = _solve_side(data, items, "user_id", "item_id", rank, reg, implicit, alpha).checkpoint()
+        items = _solve_side(data, users, n_users, "item_id", "user_id", rank, reg, implicit, alpha).checkpoint()
+        users = _solve_side(data, items, n_items, "user_id", "item_id", rank, reg, implicit, alpha).checkpoint()
     data.unpersist()
     return FactorModel(users, items, rank)
 

@@ -56,11 +56,12 @@ SELECT * FROM valid_ratings
 
 def store_typed_ratings(lines: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write typed ratings (by feed_day) and the quarantine side table under ``out_dir``."""
-    parsed = rsrc.parse_rating_lines(lines)
+    parsed = rsrc.parse_rating_lines(lines).persist()
     ratings_path, quarantine_path = f"{out_dir}/ratings", f"{out_dir}/quarantine"
     ok = select_where(parsed, F.col("reason").isNull(), rsrc.RATING_COLUMNS)
     ok.write.partitionBy("feed_day").parquet(ratings_path)
     select_where(parsed, F.col("reason").isNotNull(), rsrc.QUARANTINE_COLUMNS).write.parquet(quarantine_path)
+    parsed.unpersist()
     return ratings_path, quarantine_path
 
 

@@ -15,6 +15,7 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from ratewright.operators import als as als_ops
 from ratewright.operators.als import AlsParams
@@ -214,8 +215,10 @@ def train_report_save(
     ratings: DataFrame, params: AlsParams, model_base: str, run: str = "train"
 ) -> tuple[dict, str]:
     """Fit on all ratings, score each once, log the error and save a model version."""
+    ratings = ratings.persist(StorageLevel.MEMORY_AND_DISK)
     model = als_ops.als_train(ratings, params)
     metrics = regression_error(als_ops.score_with_model(ratings, model)).first().asDict()
+    ratings.unpersist()
     path = models.save_model_version(model, model_base)
     log.info("%s saved to %s", run, path)
     log.info("MSE: %s, RMSE: %s", metrics["mse"], metrics["rmse"])
