@@ -7,7 +7,7 @@ and parses each distinct line once; re-sent files then cost almost nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.dates import utc_date
@@ -68,9 +68,13 @@ def approx_rating_quantiles(ratings: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-def add_day_keys(lines: DataFrame, n: int = 7) -> DataFrame:
-    """``line, arrived_at`` plus today / yesterday / n-days-before keys from the UTC arrival date."""
-    as_of = utc_date(F.col("arrived_at"))
+def add_day_keys(lines: DataFrame, n: int = 7, as_of: Column | None = None) -> DataFrame:
+    """``line, arrived_at`` plus today / yesterday / n-days-before keys as ``yyyy-MM-dd``.
+
+    ``as_of`` is a date column; by default the UTC date of ``arrived_at``.
+    A negative ``n`` moves forward.
+    """
+    as_of = utc_date(F.col("arrived_at")) if as_of is None else as_of
     fmt = "yyyy-MM-dd"
     return lines.select(
         "line",

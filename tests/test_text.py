@@ -1,6 +1,7 @@
 """Field splitting and value checks on small made-up lines."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,3 +104,17 @@ def test_sparse_lines(spark):
     assert lib == [(1.0, 5, (0, 2)), (1.0, 5, (4,))]
     with pytest.raises(Exception):
         ex.assemble_sparse_features(df, 4, on_error="fail").collect()
+
+
+def test_sparse_from_entries_and_libsvm_files(spark, scratch_dir):
+    entries = spark.createDataFrame(
+        [(1, 2, 0.5), (1, 0, 1.0), (2, 1, 1.0), (2, 1, 2.0), (3, 9, 1.0)], "row_id int, index int, value double"
+    )
+    got = {r["row_id"]: (r["indices"], r["values"]) for r in ex.assemble_sparse_from_entries(entries, 4, on_error="drop").collect()}
+    assert got == {1: ([0, 2], [1.0, 0.5])}
+    path = os.path.join(scratch_dir, "examples.txt")
+    with open(path, "w") as fh:
+        fh.write("1 1:0.5 3:2\n0 2:1\n")
+    rows = ex.read_libsvm_files(spark, path, 4).orderBy("label").collect()
+    assert [r["label"] for r in rows] == [0.0, 1.0]
+    assert rows[1]["features"].indices.tolist() == [0, 2] and rows[1]["features"].size == 4
