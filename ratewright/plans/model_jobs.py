@@ -305,13 +305,19 @@ def _stage_input(spark: SparkSession, ratings: DataFrame, state_dir: str) -> Dat
 
 
 def run_sweep(
-    spark: SparkSession, inputs: dict[str, DataFrame], settings: Iterable[tuple[str, AlsParams]], state_dir: str
+    spark: SparkSession,
+    inputs: dict[str, DataFrame],
+    settings: Iterable[tuple[str, AlsParams]],
+    state_dir: str,
+    holdout: bool = False,
 ) -> DataFrame:
-    """Fit each (input name, setting) once and record its in-sample error.
+    """Fit each (input name, setting) once and record its error.
 
     ``inputs`` maps a name to typed ratings; each is staged once under
     ``state_dir``. A setting whose result is already recorded there is
-    skipped, so a stopped sweep resumes where it stopped.
+    skipped, so a stopped sweep resumes where it stopped. The error is
+    in-sample, or with ``holdout`` the error on the keyed test side of a fit
+    on the train side (test lines with an unseen user or item are left out).
     """
     results_dir = f"{state_dir}/results"
     done_frame = _recorded(spark, f"{results_dir}/*")
@@ -322,9 +328,13 @@ def run_sweep(
         if key in done:
             continue
         ratings = staged[name]
+        scored_rows = ratings
+        if holdout:
+            split = train_test_split_keyed(ratings)
+            ratings, scored_rows = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
         fit_rows = als_ops.sum_plays(ratings) if p.implicit else ratings
         model = als_ops.als_train(fit_rows, p)
-        m = regression_error(als_ops.score_with_model(ratings, model)).first()
+        m = regression_error(als_ops.score_with_model(scored_rows, model)).first()
         row = (key, "implicit" if p.implicit else "explicit", p.rank, p.max_iter, p.reg, p.alpha, m["n"], m["mse"], m["rmse"])
         spark.createDataFrame(
             [row],
@@ -368,3 +378,23 @@ def als_grid_sweep(lines: DataFrame, state_dir: str) -> DataFrame:
 
 def als_grid_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return als_grid_sweep(rating_lines(spark, tables_dir), run_dir(spark, "grid-sweep"))
+
+
+# Ranks compared on held-out ratings, with the training job's sweeps and lambda.
+HOLDOUT_RANKS = [AlsParams(rank=r, max_iter=12, reg=0.02) for r in (1, 2, 5, 10, 20)]
+
+
+def als_holdout_rank_sweep(lines: DataFrame, state_dir: str, grid: list[AlsParams] = HOLDOUT_RANKS) -> DataFrame:
+    """Held-out error per rank on the keyed 60/40 split, to choose a rank.
+
+    In-sample error keeps falling as the rank grows; the held-out error shows
+    where extra factors stop generalising.
+    """
+    spark = lines.sparkSession
+    ratings = rsrc.load_ratings(day_explicit_lines(lines), on_error="drop")
+    res = run_sweep(spark, {"explicit": ratings}, [("explicit", p) for p in grid], state_dir, holdout=True)
+    return res.select("rank", "max_iter", "reg", F.col("n").alias("n_test_scored"), "mse", "rmse")
+
+
+def als_holdout_rank_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return als_holdout_rank_sweep(rating_lines(spark, tables_dir), run_dir(spark, "holdout-rank-sweep"))

@@ -236,3 +236,12 @@ def test_heavy_user_selects_the_partial_solver(spark):
     assert als_ops.choose_solver(even, AlsParams(num_user_blocks=8, num_item_blocks=8)) == "blocked"
     model = als_ops.als_train(df, AlsParams(rank=2, max_iter=5, reg=0.05, num_user_blocks=8, num_item_blocks=8))
     assert model.userFactors.count() == 501
+
+
+def test_holdout_rank_sweep_scores_only_the_test_side(spark, tables, explicit, scratch_dir):
+    lines = feed_jobs.rating_lines(spark, tables)
+    grid = [AlsParams(rank=1, max_iter=12, reg=0.02)]
+    row = model_jobs.als_holdout_rank_sweep(lines, scratch_dir, grid).first()
+    direct = model_jobs.als_holdout_evaluate(explicit, grid[0]).first()
+    assert row["n_test_scored"] == direct["n_test_scored"]
+    assert row["rmse"] == pytest.approx(direct["rmse"], rel=1e-9)
