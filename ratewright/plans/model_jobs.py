@@ -129,14 +129,14 @@ def pair_weighted_error(scored_lines: DataFrame) -> DataFrame:
     ).select("n", "mse", F.sqrt("mse").alias("rmse"))
 
 
-def saved_model_error_reference_weighting_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def saved_model_error_join_weighted_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = als_ops.score_ratings(
         explicit_ratings(spark, tables_dir), user_factors(spark, tables_dir), item_factors(spark, tables_dir)
     )
     return pair_weighted_error(scored)
 
 
-SAVED_MODEL_ERROR_REFERENCE_WEIGHTING_SQL = f"""
+SAVED_MODEL_ERROR_JOIN_WEIGHTED_SQL = f"""
 WITH {PARSED_RATING_LINES}, {_SAVED_PREDICTIONS}
 SELECT count(*) AS n, avg((r.rating - p.prediction) ^ 2) AS mse, sqrt(avg((r.rating - p.prediction) ^ 2)) AS rmse
 FROM valid_ratings r JOIN predictions p ON p.user_id = r.user_id AND p.item_id = r.item_id
