@@ -70,9 +70,6 @@ def _partial_sums(rank: int, implicit: bool, alpha: float):
             v = np.stack(pdf["f"].to_numpy()).astype(np.float64)
             starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
             uniq = keys[starts]
-            mats = np.zeros((len(uniq), rank, rank))
-            vecs = np.zeros((len(uniq), rank))
-            group = np.repeat(np.arange(len(uniq)), np.diff(np.r_[starts, len(keys)]))
             if implicit:
                 c = alpha * np.abs(r)
                 w_mat = c
@@ -80,11 +77,18 @@ def _partial_sums(rank: int, implicit: bool, alpha: float):
             else:
                 w_mat = np.ones_like(r)
                 w_vec = r
+            # Rows are sorted by key: sum each key's run with reduceat, chunk by
+            # chunk, and add runs that cross a chunk edge to the same key.
+            mats = np.zeros((len(uniq), rank, rank))
+            vecs = np.zeros((len(uniq), rank))
+            group = np.repeat(np.arange(len(uniq)), np.diff(np.r_[starts, len(keys)]))
             for lo in range(0, len(keys), ROW_CHUNK):
                 hi = min(lo + ROW_CHUNK, len(keys))
+                g = group[lo:hi]
+                cuts = np.flatnonzero(np.r_[True, g[1:] != g[:-1]])
                 vv = v[lo:hi]
-                np.add.at(mats, group[lo:hi], np.einsum("n,ni,nj->nij", w_mat[lo:hi], vv, vv))
-                np.add.at(vecs, group[lo:hi], vv * w_vec[lo:hi, None])
+                mats[g[cuts]] += np.add.reduceat(np.einsum("n,ni,nj->nij", w_mat[lo:hi], vv, vv), cuts, axis=0)
+                vecs[g[cuts]] += np.add.reduceat(vv * w_vec[lo:hi, None], cuts, axis=0)
             counts = np.diff(np.r_[starts, len(keys)])
             if implicit:
                 counts = np.add.reduceat((r > 0).astype(np.int64), starts)
