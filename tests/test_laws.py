@@ -113,3 +113,39 @@ def test_export_lines_match_recommendations(spark, tables):
     mismatched = [u for u in by_user if "".join(by_user[u]).replace("-0.0000", "0.0000") != lines[u]]
     # Python's rounding is half-to-even on the binary value; allow rare last-digit ties.
     assert len(mismatched) <= max(1, len(by_user) // 1000)
+
+
+def test_daily_run_writes_every_stage(spark, data_root, scratch_dir):
+    tables = os.path.join(data_root, "sf0.001")
+    lines = feed_jobs.rating_lines(spark, tables)
+    day = dt.date(2026, 11, 29)
+    recs = recommend_jobs.daily_recommendation_run(lines, day, scratch_dir, k=3)
+    snap = spark.read.parquet(os.path.join(scratch_dir, "snapshots", f"all_ratings_{day.isoformat()}"))
+    n_users = snap.select("user_id").distinct().count()
+    n_items = snap.select("item_id").distinct().count()
+    assert recs.count() == n_users * min(3, n_items)
+    folder = dated_folder(os.path.join(scratch_dir, "resultrem"), day)
+    assert spark.read.text(os.path.join(folder, "lines")).count() == n_users
+    assert spark.read.json(os.path.join(folder, "report")).first()["n"] == snap.count()
+    ingest = os.path.join(scratch_dir, "ingest", day.isoformat())
+    day_lines = lines.where(F.col("feed_day") == F.lit(day)).count()
+    typed = spark.read.parquet(os.path.join(ingest, "ratings")).count()
+    assert typed + spark.read.parquet(os.path.join(ingest, "quarantine")).count() == day_lines
+
+
+def test_export_job_writes_lists_and_lines(spark, data_root, scratch_dir):
+    from ratewright.plans import model_jobs
+    from ratewright.sources import models
+
+    tables = os.path.join(data_root, "sf0.001")
+    path = models.save_factor_tables_version(
+        spark, model_jobs.user_factors(spark, tables), model_jobs.item_factors(spark, tables), scratch_dir
+    )
+    day = dt.date(2026, 11, 29)
+    prefix = os.path.join(scratch_dir, "out")
+    rows = recommend_jobs.recommend_export(spark, path, feed_jobs.explicit_ratings(spark, tables), prefix, day)
+    kinds = {r["kind"]: r["n"] for r in rows.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
+    folder = dated_folder(prefix, day)
+    assert spark.read.text(os.path.join(folder, "top5_lines")).count() == model_jobs.user_factors(spark, tables).count()
+    assert kinds["top20"] >= kinds["top10"] > 0
+    assert spark.read.text(os.path.join(folder, "top20_lines")).count() == rows.where("kind = 'top20'").select("user_id").distinct().count()
