@@ -188,10 +188,13 @@ def als_holdout_evaluate(ratings: DataFrame, params: AlsParams = TRAIN_DEFAULTS)
     split = train_test_split_keyed(ratings).cache()
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    model = als_ops.als_train(train, params)
-    scored = als_ops.score_ratings(
-        test, model.userFactors, model.itemFactors, keep=["user_id", "item_id", "rating"], how="left"
-    )
+    if train.isEmpty():
+        scored = test.select("user_id", "item_id", "rating", F.lit(None).cast("double").alias("prediction"))
+    else:
+        model = als_ops.als_train(train, params)
+        scored = als_ops.score_ratings(
+            test, model.userFactors, model.itemFactors, keep=["user_id", "item_id", "rating"], how="left"
+        )
     n_train = train.agg(F.count(F.lit(1)).alias("n_train"))
     err = scored.agg(
         F.count("prediction").alias("n_test_scored"),
@@ -213,8 +216,15 @@ def als_holdout_evaluate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_report_save(
     ratings: DataFrame, params: AlsParams, model_base: str, run: str = "train"
-) -> tuple[dict, str]:
-    """Fit on all ratings, score each once, log the error and save a model version."""
+) -> tuple[dict, str | None]:
+    """Fit on all ratings, score each once, log the error and save a model version.
+
+    With no ratings there is nothing to fit: the report is ``n = 0`` with null
+    errors and no model version is written.
+    """
+    if ratings.isEmpty():
+        log.warning("%s: no valid ratings, nothing fitted", run)
+        return {"n": 0, "mse": None, "rmse": None}, None
     ratings = ratings.persist(StorageLevel.MEMORY_AND_DISK)
     model = als_ops.als_train(ratings, params)
     metrics = regression_error(als_ops.score_with_model(ratings, model)).first().asDict()
@@ -333,8 +343,11 @@ def run_sweep(
             split = train_test_split_keyed(ratings)
             ratings, scored_rows = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
         fit_rows = als_ops.sum_plays(ratings) if p.implicit else ratings
-        model = als_ops.als_train(fit_rows, p)
-        m = regression_error(als_ops.score_with_model(scored_rows, model)).first()
+        if fit_rows.isEmpty():
+            m = {"n": 0, "mse": None, "rmse": None}
+        else:
+            model = als_ops.als_train(fit_rows, p)
+            m = regression_error(als_ops.score_with_model(scored_rows, model)).first()
         row = (key, "implicit" if p.implicit else "explicit", p.rank, p.max_iter, p.reg, p.alpha, m["n"], m["mse"], m["rmse"])
         spark.createDataFrame(
             [row],

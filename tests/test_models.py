@@ -1,5 +1,7 @@
 """Factor models checked against independent NumPy computations."""
 
+import datetime
+
 import os
 
 import numpy as np
@@ -245,3 +247,14 @@ def test_holdout_rank_sweep_scores_only_the_test_side(spark, tables, explicit, s
     direct = model_jobs.als_holdout_evaluate(explicit, grid[0]).first()
     assert row["n_test_scored"] == direct["n_test_scored"]
     assert row["rmse"] == pytest.approx(direct["rmse"], rel=1e-9)
+
+
+def test_training_jobs_report_nothing_for_empty_input(spark, tables, scratch_dir):
+    lines = feed_jobs.rating_lines(spark, tables)
+    row = model_jobs.als_train_report_save(lines, scratch_dir, feed_day=datetime.date(1999, 1, 1)).first()
+    assert (row["n"], row["mse"], row["rmse"]) == (0, None, None)
+    empty = feed_jobs.explicit_ratings(spark, tables).where("false")
+    hold = model_jobs.als_holdout_evaluate(empty).first()
+    assert (hold["n_train"], hold["n_test_scored"], hold["mse"]) == (0, 0, None)
+    sweep = model_jobs.als_rank_sweep(lines, scratch_dir, feed_day=datetime.date(1999, 1, 1), grid=[AlsParams(rank=2, max_iter=2)])
+    assert sweep.first()["n"] == 0
