@@ -373,18 +373,21 @@ def als_rank_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return als_rank_sweep(rating_lines(spark, tables_dir), run_dir(spark, "rank-sweep"))
 
 
-def als_grid_sweep(lines: DataFrame, state_dir: str) -> DataFrame:
+def als_grid_sweep(
+    lines: DataFrame, state_dir: str, implicit_grid=IMPLICIT_GRID, explicit_grid=EXPLICIT_GRID
+) -> DataFrame:
     """The hand-recorded grid: implicit fits on play counts, explicit fits on star ratings.
 
-    Errors are in-sample against the raw values, as the recorded runs were.
+    Grids are lists of (rank, sweeps, lambda, alpha). Errors are in-sample
+    against the raw values, as the recorded runs were.
     """
     spark = lines.sparkSession
     inputs = {
         "plays": rsrc.load_ratings(lines, feed=rsrc.PLAYS, on_error="drop"),
         "explicit": rsrc.load_ratings(lines, feed=rsrc.EXPLICIT, on_error="drop"),
     }
-    settings = [("plays", AlsParams(rank=r, max_iter=i, reg=l, alpha=a, implicit=True)) for r, i, l, a in IMPLICIT_GRID]
-    settings += [("explicit", AlsParams(rank=r, max_iter=i, reg=l, alpha=a)) for r, i, l, a in EXPLICIT_GRID]
+    settings = [("plays", AlsParams(rank=r, max_iter=i, reg=l, alpha=a, implicit=True)) for r, i, l, a in implicit_grid]
+    settings += [("explicit", AlsParams(rank=r, max_iter=i, reg=l, alpha=a)) for r, i, l, a in explicit_grid]
     res = run_sweep(spark, inputs, settings, state_dir)
     return res.select("feedback", "rank", "max_iter", "reg", "alpha", "n", "mse", "rmse")
 

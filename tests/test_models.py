@@ -258,3 +258,15 @@ def test_training_jobs_report_nothing_for_empty_input(spark, tables, scratch_dir
     assert (hold["n_train"], hold["n_test_scored"], hold["mse"]) == (0, 0, None)
     sweep = model_jobs.als_rank_sweep(lines, scratch_dir, feed_day=datetime.date(1999, 1, 1), grid=[AlsParams(rank=2, max_iter=2)])
     assert sweep.first()["n"] == 0
+
+
+def test_grid_sweep_rows_per_setting_and_resume(spark, tables, scratch_dir):
+    lines = feed_jobs.rating_lines(spark, tables)
+    implicit, explicit_grid = [(2, 3, 0.02, 0.01), (2, 3, 0.02, 0.1)], [(3, 3, 0.01, 0.01)]
+    first = model_jobs.als_grid_sweep(lines, scratch_dir, implicit, explicit_grid).collect()
+    assert sorted((r["feedback"], r["alpha"]) for r in first) == [("explicit", 0.01), ("implicit", 0.01), ("implicit", 0.1)]
+    n_plays = rsrc.load_ratings(lines, feed=rsrc.PLAYS, on_error="drop").count()
+    assert {r["n"] for r in first if r["feedback"] == "implicit"} == {n_plays}
+    assert all(r["rmse"] == pytest.approx(np.sqrt(r["mse"])) for r in first)
+    again = model_jobs.als_grid_sweep(lines, scratch_dir, implicit, explicit_grid).collect()
+    assert sorted(tuple(r) for r in again) == sorted(tuple(r) for r in first)
