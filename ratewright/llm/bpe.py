@@ -24,12 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from ratewright.llm.texts import whole_text
+from ratewright.llm.texts import in_slices, whole_text
 
 PIECE_CHARS = 4096
 FIRST_WINDOW = 2
 # Bounds on what a task keeps in memory; they do not change the result.
-TEXTS_AT_ONCE = 1000
 LIBRARY_BATCH = 20_000
 MAX_KNOWN_UNITS = 300_000
 
@@ -122,9 +121,10 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TreeEncoder(tokenizer_file)
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
-                ids = encoder.encode(part.column("text").to_pylist())
+            texts = batch.column("text").to_pylist()
+            for run in in_slices(texts):
+                part = batch.slice(run.start, run.stop - run.start)
+                ids = encoder.encode(texts[run])
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(ends, np.concatenate(ids))
                 decoded = pa.array(encoder.decode(ids), pa.string())

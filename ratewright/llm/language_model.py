@@ -20,7 +20,6 @@ every text.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.llm.texts import whole_text
+from ratewright.llm.texts import in_slices, whole_text
 from ratewright.session import ensure_checkpoint_dir
 
 STATES = 8
@@ -156,13 +155,16 @@ BLOCK_SCHEMA = (
 def _pack(block: int, batch: pd.DataFrame) -> pd.DataFrame:
     """One row for a batch of texts: its different words, and each text as places in that list."""
     numbers: dict[bytes | None, int] = {None: 0}
-    split = [t.encode("utf-8", "surrogatepass").lower().split() for t in batch["text"]]
-    sizes = np.fromiter(map(len, split), dtype=np.int64, count=len(split)) + 1
-    sequence = np.fromiter(
-        (numbers.setdefault(w, len(numbers)) for w in chain.from_iterable((*s, None) for s in split)),
-        dtype="<u4",
-        count=int(sizes.sum()),
-    )
+    parts, counts = [], []
+    for run in in_slices(batch["text"]):
+        places: list[int] = []
+        for text in batch["text"].iloc[run]:
+            words = text.encode("utf-8", "surrogatepass").lower().split()
+            places += [numbers.setdefault(w, len(numbers)) for w in words]
+            places.append(0)
+            counts.append(len(words) + 1)
+        parts.append(np.array(places, dtype="<u4"))
+    sequence, sizes = np.concatenate(parts), np.array(counts)
     words = list(numbers)[1:]
     learn = batch["learn"].to_numpy(dtype=bool)
     return pd.DataFrame(

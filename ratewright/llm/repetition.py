@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.llm.texts import whole_text
+from ratewright.llm.texts import in_slices, whole_text
 
 BASE_WINDOW = 8
 # Largest share of characters inside repeated windows, by window length in words,
@@ -116,7 +116,8 @@ def repetition_facts(text: Column) -> Column:
 
     @F.pandas_udf(", ".join(f"{c} {t}" for c, t in COLUMNS.items()))
     def facts(texts: pd.Series) -> pd.DataFrame:
-        return measure(list(texts))
+        parts = [measure(list(texts.iloc[s])) for s in in_slices(texts)]
+        return pd.concat(parts, ignore_index=True) if parts else measure([])
 
     return facts(text)
 
