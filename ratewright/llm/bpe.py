@@ -18,31 +18,27 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from ratewright.llm.texts import in_slices, whole_text
+from ratewright.llm.vocabulary import Vocabulary, vocabulary
 
 PIECE_CHARS = 4096
 FIRST_WINDOW = 2
-# Bounds on what a task keeps in memory; they do not change the result.
-LIBRARY_BATCH = 20_000
-MAX_KNOWN_UNITS = 300_000
 
 # A space before anything but white space: no token spans the place before it.
 WORD_START = re.compile(r" (?=\S)")
 
 
-class Piece:
-    """An encoded stretch of text as units between word starts: their texts and their token ids."""
+class Piece(NamedTuple):
+    """An encoded stretch of text: its units between word starts, and the packed token ids of each."""
 
-    __slots__ = ("units", "ids")
-
-    def __init__(self, units: list[str], ids: list[list[int]]):
-        self.units, self.ids = units, ids
+    units: list[str]
+    ids: list[bytes]
 
 
 def split_units(text: str) -> list[str]:
@@ -52,28 +48,17 @@ def split_units(text: str) -> list[str]:
 
 
 class TreeEncoder:
-    """Encodes batches of texts with one vocabulary file."""
+    """Encodes batches of texts with one vocabulary."""
 
-    def __init__(self, tokenizer_file: str, piece_chars: int = PIECE_CHARS):
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+    def __init__(self, vocabulary: Vocabulary, piece_chars: int = PIECE_CHARS):
+        self.vocabulary = vocabulary
         self.piece_chars = piece_chars
-        self.known: dict[str, list[int]] = {}
-
-    def _library(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_pieces(self, texts: list[str]) -> list[Piece]:
-        """Each piece on its own. Units that occur again are encoded once."""
-        if len(self.known) > MAX_KNOWN_UNITS:
-            self.known.clear()
+        """Each piece on its own."""
         split = [split_units(t) for t in texts]
-        new = list({u for units in split for u in units}.difference(self.known))
-        for i in range(0, len(new), LIBRARY_BATCH):
-            part = new[i : i + LIBRARY_BATCH]
-            self.known.update(zip(part, self._library(part), strict=True))
-        return [Piece(units, [self.known[u] for u in units]) for units in split]
+        known = self.vocabulary.learn(split)
+        return [Piece(units, [known[u] for u in units]) for units in split]
 
     def _halves(self, text: str) -> list[str]:
         """Leaves of the tree of halves, left to right."""
@@ -88,7 +73,7 @@ class TreeEncoder:
         while True:
             a, b = max(len(left.units) - size, 0), min(size, len(right.units))
             units = split_units("".join(left.units[a:]) + "".join(right.units[:b]))
-            ids = self._library(units)
+            ids = self.vocabulary.encode(units)
             if (a == 0 or ids[0] == left.ids[a]) and (b == len(right.units) or ids[-1] == right.ids[b - 1]):
                 return Piece(left.units[:a] + units + right.units[b:], left.ids[:a] + ids + right.ids[b:])
             size *= 2
@@ -103,12 +88,9 @@ class TreeEncoder:
             while len(row) > 1:
                 joined = [self._join(a, b) for a, b in zip(row[::2], row[1::2], strict=False)]
                 row = joined + row[len(joined) * 2 :]
-            out.append(np.fromiter(chain.from_iterable(row[0].ids), dtype=np.int32))
+            out.append(np.frombuffer(b"".join(row[0].ids), self.vocabulary.id_type))
         return out
 
-    def decode(self, ids: list[np.ndarray]) -> list[str]:
-        return self.tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
-
 
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id, ids, decoded`` for every row of ``docs``.
@@ -119,15 +101,16 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TreeEncoder(tokenizer_file)
+        words = vocabulary(tokenizer_file)
+        encoder = TreeEncoder(words)
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for run in in_slices(texts):
                 part = batch.slice(run.start, run.stop - run.start)
                 ids = encoder.encode(texts[run])
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(ends, np.concatenate(ids))
-                decoded = pa.array(encoder.decode(ids), pa.string())
+                lists = pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32))
+                decoded = pa.array([words.decode(x) for x in ids], pa.string())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, decoded], ["doc_id", "ids", "decoded"])
 
     rows = docs.select("doc_id", whole_text().alias("text"))

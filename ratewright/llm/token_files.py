@@ -15,16 +15,15 @@ row is one block of documents in rising order of id.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from ratewright.llm.texts import whole_text
+from ratewright.llm.texts import in_slices, whole_text
+from ratewright.llm.vocabulary import Vocabulary, vocabulary
 
 SELECT_STEP = 256
 BLOCK_SCHEMA = (
@@ -91,49 +90,23 @@ def offset(b: Boundaries, i: int) -> int:
     return ((place - i) << b.low_bits) + ((chunk >> (start % 8)) & ((1 << b.low_bits) - 1))
 
 
-class WordEncoder:
-    """Token ids of whole texts for vocabularies whose tokens never span white space.
+def encode_by_word(texts: list[str], words: Vocabulary, end_id: int) -> tuple[bytes, np.ndarray]:
+    """Packed ids of all texts in order, ``end_id`` after each, and where each text ends.
 
-    Each different word between ASCII white space goes to the library once per
-    batch; the texts are then put together from the words' ids.
+    For vocabularies whose tokens never hold white space: a text's ids are then
+    those of its words between ASCII white space.
     """
+    split = [t.encode("utf-8", "surrogatepass").split() for t in texts]
+    known, end = words.learn(split), np.array([end_id], dtype=words.id_type).tobytes()
+    ids = [b"".join(map(known.__getitem__, s)) + end for s in split]
+    return b"".join(ids), np.cumsum([len(x) for x in ids]) // words.id_type.itemsize
 
-    def __init__(self, tokenizer_file: str):
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-
-    def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in order, ``end_id`` after each, and where each text ends."""
-        numbers: dict[bytes, int] = {}
-        split = [t.encode("utf-8", "surrogatepass").split() for t in texts]
-        words = np.fromiter(
-            (numbers.setdefault(w, len(numbers) + 1) for w in chain.from_iterable((*s, None) for s in split)),
-            dtype=np.int64,
-            count=sum(map(len, split)) + len(texts),
-        )
-        return self._assemble(numbers, words, end_id)
-
-    def _assemble(self, numbers: dict, words: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        strings = ["" if w is None else w.decode("utf-8", "surrogatepass") for w in numbers]
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        end = numbers.get(None, 0)
-        if end:
-            encoded[end - 1] = [end_id]
-        pool = np.fromiter(chain.from_iterable(encoded), dtype=np.uint32)
-        sizes = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
-        starts = np.cumsum(sizes) - sizes
-        size = sizes[words - 1]
-        stops = np.cumsum(size)
-        at = np.arange(int(size.sum())) + np.repeat(starts[words - 1] - (stops - size), size)
-        return pool[at], stops[words == end]
-
-
-def _pack(block: int, doc_ids: np.ndarray, ids: np.ndarray, ends: np.ndarray, id_bytes: int) -> dict:
+
+def _pack(block: int, doc_ids: np.ndarray, ids: bytes, ends: np.ndarray, id_bytes: int) -> dict:
     b = encode_boundaries(ends)
     return {
-        "first_doc_id": int(doc_ids[0]), "block": block, "n_docs": len(doc_ids), "n_ids": len(ids), "id_bytes": id_bytes,
-        "ids": ids.astype(f"<u{id_bytes}").tobytes(), "low_bits": b.low_bits, "low": b.low, "high": b.high,
+        "first_doc_id": int(doc_ids[0]), "block": block, "n_docs": len(doc_ids), "n_ids": int(ends[-1]), "id_bytes": id_bytes,
+        "ids": ids, "low_bits": b.low_bits, "low": b.low, "high": b.high,
         "samples": b.samples, "doc_ids": doc_ids.astype("<i8").tobytes(),
     }
 
@@ -144,15 +117,12 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     A null text counts as empty and consists of ``end_id`` alone. Ids take two
     bytes where the vocabulary allows. Rows that share an id lie side by side.
     """
-    size = max(Tokenizer.from_file(tokenizer_file).get_vocab_size(), end_id + 1)
-    id_bytes = 2 if size <= 1 << 16 else 4
-
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(tokenizer_file)
-        for block, batch in enumerate(batches):
-            if len(batch):
-                ids, ends = encoder.encode(list(batch["text"]), end_id)
-                yield pd.DataFrame([_pack(block, batch["doc_id"].to_numpy(), ids, ends, id_bytes)])
+        words = vocabulary(tokenizer_file)
+        parts = (batch.iloc[s] for batch in batches for s in in_slices(batch["text"]))
+        for block, part in enumerate(parts):
+            ids, ends = encode_by_word(list(part["text"]), words, end_id)
+            yield pd.DataFrame([_pack(block, part["doc_id"].to_numpy(), ids, ends, words.id_type.itemsize)])
 
     ordered = (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
