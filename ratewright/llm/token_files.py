@@ -14,7 +14,9 @@ row is one block of documents in rising order of id.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +28,8 @@ from ratewright.llm.texts import in_slices, whole_text
 from ratewright.llm.vocabulary import Vocabulary, vocabulary
 
 SELECT_STEP = 256
+# Different words whose ids a worker keeps, about 200 bytes each.
+MAX_KNOWN_WORDS = 1_300_000
 BLOCK_SCHEMA = (
     "first_doc_id long, block int, n_docs long, n_ids long, id_bytes int, ids binary, "
     "low_bits int, low binary, high binary, samples binary, doc_ids binary"
@@ -97,9 +101,16 @@ def encode_by_word(texts: list[str], words: Vocabulary, end_id: int) -> tuple[by
     those of its words between ASCII white space.
     """
     split = [t.encode("utf-8", "surrogatepass").split() for t in texts]
-    known, end = words.learn(split), np.array([end_id], dtype=words.id_type).tobytes()
-    ids = [b"".join(map(known.__getitem__, s)) + end for s in split]
-    return b"".join(ids), np.cumsum([len(x) for x in ids]) // words.id_type.itemsize
+    flat = list(chain.from_iterable(split))
+    ids = list(map(words.known.get, flat))
+    unknown = [i for i, x in enumerate(ids) if x is None]
+    if unknown:
+        found = words.learn([[flat[i] for i in unknown]])
+        for i in unknown:
+            ids[i] = found[flat[i]]
+    end, left = np.array([end_id], dtype=words.id_type).tobytes(), iter(ids)
+    of_text = [b"".join(islice(left, len(s))) + end for s in split]
+    return b"".join(of_text), np.cumsum([len(x) for x in of_text]) // words.id_type.itemsize
 
 
 def _pack(block: int, doc_ids: np.ndarray, ids: bytes, ends: np.ndarray, id_bytes: int) -> dict:
@@ -118,7 +129,9 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     bytes where the vocabulary allows. Rows that share an id lie side by side.
     """
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = vocabulary(tokenizer_file)
+        # Spark runs a task per core already; the library's own threads would only wait for one.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        words = vocabulary(tokenizer_file, MAX_KNOWN_WORDS)
         parts = (batch.iloc[s] for batch in batches for s in in_slices(batch["text"]))
         for block, part in enumerate(parts):
             ids, ends = encode_by_word(list(part["text"]), words, end_id)

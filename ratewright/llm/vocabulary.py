@@ -23,7 +23,8 @@ def _byte_of_character() -> dict[str, int]:
 class Vocabulary:
     """A tokenizer without truncation or padding. Ids are packed as two bytes each, or four if there are over 65,536."""
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, max_known: int = MAX_KNOWN):
+        self.max_known = max_known
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -40,7 +41,7 @@ class Vocabulary:
         """Packed ids of every listed stretch of text (or its UTF-8 bytes), each encoded once while it is kept."""
         wanted = set().union(*stretches)
         new = list(wanted.difference(self.known))
-        if len(self.known) + len(new) > MAX_KNOWN:
+        if len(self.known) + len(new) > self.max_known:
             self.known.clear()
             new = list(wanted)
         for i in range(0, len(new), LIBRARY_BATCH):
@@ -60,6 +61,6 @@ class Vocabulary:
 
 
 @lru_cache(maxsize=2)
-def vocabulary(tokenizer_file: str) -> Vocabulary:
+def vocabulary(tokenizer_file: str, max_known: int = MAX_KNOWN) -> Vocabulary:
     """The vocabulary of a file, read once per worker process."""
-    return Vocabulary(tokenizer_file)
+    return Vocabulary(tokenizer_file, max_known)
