@@ -49,18 +49,16 @@ def graph_counts(graph_vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 def vertex_degrees(graph_vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, in_degree, out_degree`` for every vertex; parallel edges and self-loops count."""
-    out_deg = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
-    in_deg = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
-    return (
-        graph_vertices.select("id")
-        .join(in_deg, "id", "left")
-        .join(out_deg, "id", "left")
-        .select(
-            "id",
-            F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("in_degree"),
-            F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"),
+    ends = edges.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("dst").alias("id"), F.lit(1).alias("i"), F.lit(0).alias("o")),
+                F.struct(F.col("src").alias("id"), F.lit(0).alias("i"), F.lit(1).alias("o")),
+            )
         )
     )
+    every = graph_vertices.select("id", F.lit(0).alias("i"), F.lit(0).alias("o")).unionByName(ends)
+    return every.groupBy("id").agg(F.sum("i").alias("in_degree"), F.sum("o").alias("out_degree"))
 
 
 def _large_star(e: DataFrame) -> DataFrame:

@@ -59,28 +59,18 @@ def train_test_split_keyed(
     return ratings.withColumn("split", F.when(bucket < train_percent, "train").otherwise("test"))
 
 
-def random_draw(df: DataFrame, seed: int = SPLIT_SEED, name: str = "_draw") -> DataFrame:
-    """Add a seeded uniform draw per row.
-
-    Call it directly on a scan, before any shuffle: the draw follows each
-    task's row order, which is fixed for the same files and split settings but
-    not after an exchange.
-    """
-    return df.withColumn(name, F.rand(seed))
-
-
-def train_test_split_random(
-    ratings: DataFrame, train_fraction: float = 0.6, seed: int = SPLIT_SEED, draw: str | None = None
-) -> DataFrame:
+def train_test_split_random(ratings: DataFrame, train_fraction: float = 0.6, seed: int = SPLIT_SEED) -> DataFrame:
     """Add ``split``: each row is 'train' with probability ``train_fraction``.
 
-    One pass with a seeded per-row draw: sides are disjoint by construction and
-    no row is read twice. Pass ``draw`` to use a column made by
-    ``random_draw`` on the scan, which keeps the split reproducible however
-    the rows are shuffled afterwards.
+    The draw is a hash of the seed, the row and which of its equal copies it is,
+    so it depends neither on files nor on partitions. Equal rows are counted
+    before they are shuffled and written out again after.
     """
-    u = F.col(draw) if draw else F.rand(seed)
-    return ratings.withColumn("split", F.when(u < train_fraction, "train").otherwise("test"))
+    columns = ratings.columns
+    counted = ratings.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("_copy"), *columns), 11) / F.lit(float(2**53))
+    return copies.select(*columns, F.when(draw < train_fraction, "train").otherwise("test").alias("split"))
 
 
 def _latest_order(df: DataFrame) -> Column:

@@ -19,7 +19,7 @@ from ratewright.operators import reports
 from ratewright.plans.sql_text import PARSED_RATING_LINES, fields, md5_bucket
 from ratewright.session import run_dir
 from ratewright.sources import ratings as rsrc
-from ratewright.sources.lines import filter_min_fields, read_table, scan_delimited, select_where, spread, table_path
+from ratewright.sources.lines import filter_min_fields, read_table, scan_delimited, select_where
 
 SNAPSHOT_DAY = dt.date(2026, 11, 15)
 
@@ -141,17 +141,15 @@ FROM valid_ratings WHERE feed = 'explicit'
 
 
 def train_test_split_random_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seeded 60/40 split; the draw is taken on the scan so reruns reproduce it."""
-    scan = spark.read.parquet(table_path(tables_dir, "rating_lines")).where(F.col("feed") == rsrc.EXPLICIT)
-    parsed = rsrc.parse_rating_lines(spread(ops.random_draw(scan)))
-    kept = select_where(parsed, F.col("reason").isNull(), [*rsrc.RATING_COLUMNS, "_draw"])
-    split = ops.train_test_split_random(kept, draw="_draw")
-    return split.select("feed_day", "user_id", "item_id", "rating", "split")
+    """Seeded 60/40 split of the valid explicit ratings."""
+    ratings = explicit_ratings(spark, tables_dir).select("feed_day", "user_id", "item_id", "rating")
+    return ops.train_test_split_random(ratings)
 
 
 def ratings_snapshot_as_of_job(spark: SparkSession, tables_dir: str, as_of: dt.date = SNAPSHOT_DAY) -> DataFrame:
     """Snapshot of explicit ratings as of ``as_of``, written to a folder named by the day."""
-    snap = ops.ratings_snapshot_as_of(explicit_ratings(spark, tables_dir), as_of)
+    lines = rating_lines(spark, tables_dir).where(F.col("feed_day") <= F.lit(as_of))
+    snap = ops.ratings_snapshot_as_of(rsrc.load_ratings(lines, feed=rsrc.EXPLICIT, on_error="drop"), as_of)
     path = f"{run_dir(spark, 'snapshots')}/all_ratings_{as_of.isoformat()}"
     snap.write.parquet(path)
     return spark.read.parquet(path)
@@ -179,18 +177,10 @@ def merge_into_latest(spark: SparkSession, table_dir: str, updates: DataFrame, v
 
 
 def upsert_ratings_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the feed into a latest-rating table in two daily batches, then once more.
-
-    The third merge repeats all input and must leave the table unchanged.
-    """
-    ratings = load_ratings_job(spark, tables_dir).persist()
-    table_dir = run_dir(spark, "latest-ratings")
-    half = dt.date(2026, 10, 31)
-    merge_into_latest(spark, table_dir, ratings.where(F.col("feed_day") <= F.lit(half)), 0)
-    merge_into_latest(spark, table_dir, ratings.where(F.col("feed_day") > F.lit(half)), 1)
-    final = merge_into_latest(spark, table_dir, ratings, 2)
-    ratings.unpersist()
-    return spark.read.parquet(final)
+    """Merge the feed into a new latest-rating table."""
+    return spark.read.parquet(
+        merge_into_latest(spark, run_dir(spark, "latest-ratings"), load_ratings_job(spark, tables_dir), 0)
+    )
 
 
 UPSERT_RATINGS_LATEST_SQL = f"""

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -225,10 +225,8 @@ def train_report_save(
     if ratings.isEmpty():
         log.warning("%s: no valid ratings, nothing fitted", run)
         return {"n": 0, "mse": None, "rmse": None}, None
-    ratings = ratings.persist(StorageLevel.MEMORY_AND_DISK)
     model = als_ops.als_train(ratings, params)
     metrics = regression_error(als_ops.score_with_model(ratings, model)).first().asDict()
-    ratings.unpersist()
     path = models.save_model_version(model, model_base)
     log.info("%s saved to %s", run, path)
     log.info("MSE: %s, RMSE: %s", metrics["mse"], metrics["rmse"])
@@ -244,8 +242,9 @@ def als_train_report_save(
 ) -> DataFrame:
     """The training job: drop short lines, type them, fit, report in-sample error, save."""
     kept = filter_min_fields(day_explicit_lines(lines, feed_day), 3)
-    ratings = rsrc.load_ratings(kept, on_error="drop")
+    ratings = rsrc.load_ratings(kept, on_error="drop").persist(StorageLevel.MEMORY_AND_DISK)
     m, _ = train_report_save(ratings, params, model_base)
+    ratings.unpersist()
     return _metrics_frame(lines.sparkSession, [(m["n"], m["mse"], m["rmse"])], "n bigint, mse double, rmse double")
 
 
@@ -297,21 +296,20 @@ def _setting_key(p: AlsParams) -> str:
     return f"{kind}-r{p.rank}-i{p.max_iter}-l{p.reg}-a{p.alpha}"
 
 
-def _recorded(spark: SparkSession, results_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(results_dir)
-    except AnalysisException:
-        return None
+def _finished(spark: SparkSession, folder: str) -> str | None:
+    """The finished attempt among ``folder``'s, or None. Attempts that were stopped have no commit marker."""
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
+    return min((str(f.getPath().getParent()) for f in found or ()), default=None)
 
 
-def _stage_input(spark: SparkSession, ratings: DataFrame, state_dir: str) -> DataFrame:
-    """Typed ratings written once to the state folder; every fit reads this copy."""
-    path = f"{state_dir}/input"
-    staged = _recorded(spark, path)
-    if staged is None:
-        ratings.write.parquet(path)
-        staged = spark.read.parquet(path)
-    return staged
+def _write_once(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
+    """``df`` as first written under ``folder``; a stopped attempt is left aside and made anew."""
+    path = _finished(spark, folder)
+    if path is None:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_sweep(
@@ -324,18 +322,19 @@ def run_sweep(
     """Fit each (input name, setting) once and record its error.
 
     ``inputs`` maps a name to typed ratings; each is staged once under
-    ``state_dir``. A setting whose result is already recorded there is
-    skipped, so a stopped sweep resumes where it stopped. The error is
+    ``state_dir``, and results are kept by that name, so it must tell inputs
+    apart. A setting whose result is already recorded there is skipped, so a
+    stopped sweep resumes where it stopped. The error is
     in-sample, or with ``holdout`` the error on the keyed test side of a fit
     on the train side (test lines with an unseen user or item are left out).
     """
-    results_dir = f"{state_dir}/results"
-    done_frame = _recorded(spark, f"{results_dir}/*")
-    done = set() if done_frame is None else {r["setting"] for r in done_frame.select("setting").collect()}
-    staged = {name: _stage_input(spark, df, f"{state_dir}/{name}").cache() for name, df in inputs.items()}
+    staged = {name: _write_once(spark, df, f"{state_dir}/{name}/input").cache() for name, df in inputs.items()}
+    results = []
     for name, p in settings:
-        key = _setting_key(p)
-        if key in done:
+        key = _setting_key(p) + ("-holdout" if holdout else "")
+        folder = f"{state_dir}/{name}/{key}"
+        if done := _finished(spark, folder):
+            results.append(done)
             continue
         ratings = staged[name]
         scored_rows = ratings
@@ -349,14 +348,16 @@ def run_sweep(
             model = als_ops.als_train(fit_rows, p)
             m = regression_error(als_ops.score_with_model(scored_rows, model)).first()
         row = (key, "implicit" if p.implicit else "explicit", p.rank, p.max_iter, p.reg, p.alpha, m["n"], m["mse"], m["rmse"])
-        spark.createDataFrame(
+        result = spark.createDataFrame(
             [row],
             "setting string, feedback string, rank int, max_iter int, reg double, alpha double, n bigint, mse double, rmse double",
-        ).coalesce(1).write.parquet(f"{results_dir}/{key}")
+        ).coalesce(1)
+        _write_once(spark, result, folder)
+        results.append(_finished(spark, folder))
         log.info("%s: MSE: %s, RMSE: %s", key, m["mse"], m["rmse"])
     for df in staged.values():
         df.unpersist()
-    return spark.read.parquet(f"{results_dir}/*")
+    return spark.read.parquet(*results)
 
 
 def als_rank_sweep(
@@ -365,12 +366,14 @@ def als_rank_sweep(
     """In-sample error of explicit fits over a grid (default ranks 40 to 50)."""
     spark = lines.sparkSession
     ratings = rsrc.load_ratings(day_explicit_lines(lines, feed_day), on_error="drop")
-    res = run_sweep(spark, {"explicit": ratings}, [("explicit", p) for p in grid], state_dir)
+    name = f"explicit-{feed_day or 'all'}"
+    res = run_sweep(spark, {name: ratings}, [(name, p) for p in grid], state_dir)
     return res.select("rank", "max_iter", "reg", "n", "mse", "rmse")
 
 
-def als_rank_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return als_rank_sweep(rating_lines(spark, tables_dir), run_dir(spark, "rank-sweep"))
+def als_rank_sweep_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """With the ``state_dir`` of a stopped run, the sweep goes on where that one stopped."""
+    return als_rank_sweep(rating_lines(spark, tables_dir), state_dir or run_dir(spark, "rank-sweep"))
 
 
 def als_grid_sweep(
@@ -392,8 +395,9 @@ def als_grid_sweep(
     return res.select("feedback", "rank", "max_iter", "reg", "alpha", "n", "mse", "rmse")
 
 
-def als_grid_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return als_grid_sweep(rating_lines(spark, tables_dir), run_dir(spark, "grid-sweep"))
+def als_grid_sweep_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """With the ``state_dir`` of a stopped run, the sweep goes on where that one stopped."""
+    return als_grid_sweep(rating_lines(spark, tables_dir), state_dir or run_dir(spark, "grid-sweep"))
 
 
 # Ranks compared on held-out ratings, with the training job's sweeps and lambda.
@@ -412,5 +416,6 @@ def als_holdout_rank_sweep(lines: DataFrame, state_dir: str, grid: list[AlsParam
     return res.select("rank", "max_iter", "reg", F.col("n").alias("n_test_scored"), "mse", "rmse")
 
 
-def als_holdout_rank_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return als_holdout_rank_sweep(rating_lines(spark, tables_dir), run_dir(spark, "holdout-rank-sweep"))
+def als_holdout_rank_sweep_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """With the ``state_dir`` of a stopped run, the sweep goes on where that one stopped."""
+    return als_holdout_rank_sweep(rating_lines(spark, tables_dir), state_dir or run_dir(spark, "holdout-rank-sweep"))

@@ -16,34 +16,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def _spread_key(df: DataFrame) -> list[str]:
-    """Columns to hash when spreading: the line text or the id, so later
-    projections still prune every other column from the scan."""
-    for key in ("line", "id"):
-        if key in df.columns:
-            return [key]
-    return list(df.columns)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's parallelism).
-
-    A small table stored as one Parquet row group is scanned by one task, and
-    every step before the first shuffle would run on it alone. Large inputs
-    already arrive in at least as many splits as there are cores and are left
-    untouched, so this costs a shuffle only where the data is small. Rows are
-    placed by a hash of their line text (or id): deterministic on a retry,
-    and without the local sort a round-robin repartition needs for that.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, F.xxhash64(*[F.col(c) for c in _spread_key(df)]))
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
-    """A Parquet table ``<tables_dir>/<name>.parquet``, spread over the cluster's cores."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)), min_partitions)
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The Parquet table ``<tables_dir>/<name>.parquet``."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def read_text_lines(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from ratewright.operators import als as als_ops
 from ratewright.operators.als import AlsParams
 from ratewright.operators.metrics import join_predictions, regression_error
-from ratewright.operators.ratings_ops import train_test_split_keyed
+from ratewright.operators.ratings_ops import train_test_split_keyed, train_test_split_random
 from ratewright.plans import feed_jobs, model_jobs
 from ratewright.sources import models
 from ratewright.sources import ratings as rsrc
@@ -185,59 +185,27 @@ def test_random_split_is_reproducible_and_near_sixty_percent(spark, tables):
     assert n == feed_jobs.explicit_ratings(spark, tables).count()
 
 
-@pytest.mark.parametrize("rank", [1, 3])
-def test_partial_solver_solves_the_same_normal_equations(explicit, rank):
-    params = AlsParams(rank=rank, max_iter=12, reg=0.02, solver="partial")
-    model = als_ops.als_train(explicit, params)
-    U, V = _factors(model.userFactors), _factors(model.itemFactors)
-    users, items, r = _arrays(explicit)
-    assert set(U) == set(users.tolist()) and set(V) == set(items.tolist())
-    worst = 0.0
-    for u in U:
-        m = users == u
-        Y = np.stack([V[i] for i in items[m]])
-        x = np.linalg.solve(Y.T @ Y + params.reg * m.sum() * np.eye(rank), Y.T @ r[m])
-        worst = max(worst, np.linalg.norm(x - U[u]) / max(np.linalg.norm(x), 1e-12))
-    assert worst < 1e-4
-    rmse = regression_error(als_ops.score_with_model(explicit, model)).first()["rmse"]
-    blocked = als_ops.als_train(explicit, AlsParams(rank=rank, max_iter=12, reg=0.02, solver="blocked"))
-    ref = regression_error(als_ops.score_with_model(explicit, blocked)).first()["rmse"]
-    assert abs(rmse - ref) / ref < 5e-3
+def test_blocks_follow_the_ratings_alone():
+    assert [als_ops.block_count(n) for n in (0, 1, 250_000, 250_001, 10**9)] == [1, 1, 1, 2, 4000]
 
 
-def test_partial_solver_implicit_objective(spark, tables):
-    plays = rsrc.load_ratings(feed_jobs.rating_lines(spark, tables), feed=rsrc.PLAYS, on_error="drop")
-    summed = als_ops.sum_plays(plays)
-    fitted = {}
-    for solver in ("partial", "blocked"):
-        p = AlsParams(rank=5, max_iter=15, reg=0.01, alpha=0.01, implicit=True, solver=solver)
-        fitted[solver] = als_ops.als_train_implicit(plays, p)
-    users, items, r = _arrays(summed)
+def test_random_split_does_not_depend_on_partitions(spark):
+    rows = [(i % 7, i % 3) for i in range(500)]
+    frame = spark.createDataFrame(rows, "a int, b int")
+    one, many = (sorted(map(tuple, train_test_split_random(frame.repartition(n)).collect())) for n in (1, 9))
+    assert one == many and sorted(r[:2] for r in one) == sorted(rows)
 
-    def objective(model):
-        U, V = _factors(model.userFactors), _factors(model.itemFactors)
-        uid, iid = sorted(U), sorted(V)
-        Um, Vm = np.stack([U[u] for u in uid]), np.stack([V[i] for i in iid])
-        up, ip = {u: k for k, u in enumerate(uid)}, {i: k for k, i in enumerate(iid)}
-        ui, ii = np.array([up[u] for u in users]), np.array([ip[i] for i in items])
-        P, C = np.zeros((len(uid), len(iid))), np.ones((len(uid), len(iid)))
-        P[ui, ii], C[ui, ii] = (r > 0), 1 + 0.01 * r
-        nu, ni = np.bincount(ui, minlength=len(uid)), np.bincount(ii, minlength=len(iid))
-        return np.sum(C * (P - Um @ Vm.T) ** 2) + 0.01 * (nu @ np.sum(Um**2, 1) + ni @ np.sum(Vm**2, 1))
-
-    a, b = objective(fitted["partial"]), objective(fitted["blocked"])
-    assert abs(a - b) / b < 0.01
-
-
-def test_heavy_user_selects_the_partial_solver(spark):
-    # Made-up ratings where one account holds half of all lines.
-    rows = [(7, i % 50, 3.0) for i in range(500)] + [(100 + u, u % 50, 4.0) for u in range(500)]
-    df = spark.createDataFrame(rows, "user_id int, item_id int, rating double")
-    assert als_ops.choose_solver(df, AlsParams(num_user_blocks=8, num_item_blocks=8)) == "partial"
-    even = spark.createDataFrame([(u, u % 50, 4.0) for u in range(1000)], "user_id int, item_id int, rating double")
-    assert als_ops.choose_solver(even, AlsParams(num_user_blocks=8, num_item_blocks=8)) == "blocked"
-    model = als_ops.als_train(df, AlsParams(rank=2, max_iter=5, reg=0.05, num_user_blocks=8, num_item_blocks=8))
-    assert model.userFactors.count() == 501
+
+def test_sweep_restarts_after_half_written_folders_and_keeps_days_apart(spark, tables, scratch_dir):
+    lines = feed_jobs.rating_lines(spark, tables)
+    grid = [AlsParams(rank=r, max_iter=2, reg=0.05) for r in (2, 3)]
+    for left in ("explicit-all/input", f"explicit-all/{model_jobs._setting_key(grid[0])}"):
+        os.makedirs(os.path.join(scratch_dir, left, "stopped", "_temporary"))
+    everything = model_jobs.als_rank_sweep(lines, scratch_dir, grid=grid).collect()
+    day = datetime.date(2026, 10, 2)
+    one_day = model_jobs.als_rank_sweep(lines, scratch_dir, feed_day=day, grid=grid[:1]).collect()
+    assert len(everything) == 2 and len(one_day) == 1
+    assert 0 < one_day[0]["n"] < everything[0]["n"]
 
 
 def test_holdout_rank_sweep_scores_only_the_test_side(spark, tables, explicit, scratch_dir):

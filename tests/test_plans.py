@@ -5,6 +5,7 @@ import os
 import pytest
 
 from ratewright.plans import feed_jobs
+from ratewright.sources.ratings import load_ratings
 from test_jobs_against_sql import PAIRS
 
 
@@ -42,3 +43,15 @@ def test_no_pair_products(spark, data_root, capsys, mod, name, sql):
     text = plan_text(getattr(mod, name)(spark, tables), capsys)
     assert "CartesianProduct" not in text
     assert "BroadcastNestedLoopJoin" not in text
+
+
+def test_loading_ratings_moves_no_rows(spark, data_root, capsys):
+    folders = [os.path.join(data_root, sf, "rating_lines.parquet") for sf in ("sf0.001", "sf0.01")]
+    text = plan_text(load_ratings(spark.read.parquet(*folders), on_error="drop"), capsys)
+    assert "Exchange" not in text
+
+
+def test_snapshot_reads_only_days_up_to_its_own(spark, data_root, capsys):
+    lines = feed_jobs.rating_lines(spark, os.path.join(data_root, "sf0.001")).where("feed_day <= date'2026-10-05'")
+    text = plan_text(load_ratings(lines, on_error="drop"), capsys)
+    assert "LessThanOrEqual(feed_day" in text
