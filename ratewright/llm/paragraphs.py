@@ -24,7 +24,8 @@ from ratewright.llm.groups import Links, label_groups, run_numbers, whole_runs
 from ratewright.llm.texts import join_small, whole_text
 from ratewright.session import ensure_checkpoint_dir
 
-MIN_WORDS = 10
+# Shorter lines repeat by chance or as headings and greetings in texts that are otherwise their own.
+MIN_WORDS = 15
 
 
 def tune_bands(similarity: float, recall: float = 0.999, most_hashes: int = 64) -> tuple[int, int]:
