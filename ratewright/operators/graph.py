@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ratewright.session import ensure_checkpoint_dir
 
 DEFAULT_ATTRS = ("unknown", "Missing")
+STEPS_PER_CHECKPOINT = 5
 
 
 def build_graph_vertices(vertices: DataFrame, edges: DataFrame, default: tuple[str, str] = DEFAULT_ATTRS) -> DataFrame:
@@ -61,6 +62,35 @@ def vertex_degrees(graph_vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return every.groupBy("id").agg(F.sum("i").alias("in_degree"), F.sum("o").alias("out_degree"))
 
 
+def pagerank(
+    graph_vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, max_steps: int = 500
+) -> DataFrame:
+    """``id, rank``: ``1 - damping`` plus ``damping`` times what the vertices pointing here pass on.
+
+    A vertex passes its rank on in equal parts over its outgoing edges;
+    parallel edges and self-loops count each time. Ranks are not scaled to a
+    fixed total. Steps are run in groups of ``STEPS_PER_CHECKPOINT``, until none
+    changed a rank by more than ``tolerance`` of it.
+    """
+    ensure_checkpoint_dir(graph_vertices.sparkSession)
+    out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n_out"))
+    shares = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")).join(out, "src")
+    shares = shares.select("src", "dst", (F.col("n") / F.col("n_out") * damping).alias("share")).checkpoint()
+    base = graph_vertices.select("id", F.lit(1 - damping).alias("rank")).checkpoint()
+    ranks = base.withColumn("before", F.lit(0.0))
+    for _ in range(0, max_steps, STEPS_PER_CHECKPOINT):
+        now = ranks.select("id", "rank")
+        for _ in range(STEPS_PER_CHECKPOINT):
+            passed = shares.join(now, shares["src"] == now["id"]).select(
+                F.col("dst").alias("id"), (F.col("share") * F.col("rank")).alias("rank")
+            )
+            now = base.unionByName(passed).groupBy("id").agg(F.sum("rank").alias("rank"))
+        ranks = now.join(ranks.select("id", F.col("rank").alias("before")), "id").checkpoint()
+        if ranks.where(F.abs(F.col("rank") - F.col("before")) > tolerance * F.col("rank")).isEmpty():
+            return ranks.select("id", "rank")
+    raise RuntimeError(f"ranks did not settle in {max_steps} steps")
+
+
 def _large_star(e: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the smallest id in u's closed neighbourhood."""
     both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))

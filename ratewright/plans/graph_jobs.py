@@ -85,6 +85,11 @@ def graph_connected_components_job(spark: SparkSession, tables_dir: str) -> Data
     return graph.connected_components(graph_vertices(spark, tables_dir), edges(spark, tables_dir))
 
 
+def graph_pagerank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of every vertex by the vertices that point to it."""
+    return graph.pagerank(graph_vertices(spark, tables_dir), edges(spark, tables_dir))
+
+
 def graph_build_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.graph_counts(graph_vertices(spark, tables_dir), edges(spark, tables_dir))
 

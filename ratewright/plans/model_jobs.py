@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +26,7 @@ from ratewright.session import run_dir
 from ratewright.sources import models
 from ratewright.sources import ratings as rsrc
 from ratewright.sources.lines import filter_min_fields, read_table
+from ratewright.sources.sinks import finished_attempt, write_once
 
 log = logging.getLogger("ratewright")
 
@@ -296,22 +296,6 @@ def _setting_key(p: AlsParams) -> str:
     return f"{kind}-r{p.rank}-i{p.max_iter}-l{p.reg}-a{p.alpha}"
 
 
-def _finished(spark: SparkSession, folder: str) -> str | None:
-    """The finished attempt among ``folder``'s, or None. Attempts that were stopped have no commit marker."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
-    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
-    return min((str(f.getPath().getParent()) for f in found or ()), default=None)
-
-
-def _write_once(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
-    """``df`` as first written under ``folder``; a stopped attempt is left aside and made anew."""
-    path = _finished(spark, folder)
-    if path is None:
-        path = f"{folder}/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def run_sweep(
     spark: SparkSession,
     inputs: dict[str, DataFrame],
@@ -328,12 +312,12 @@ def run_sweep(
     in-sample, or with ``holdout`` the error on the keyed test side of a fit
     on the train side (test lines with an unseen user or item are left out).
     """
-    staged = {name: _write_once(spark, df, f"{state_dir}/{name}/input").cache() for name, df in inputs.items()}
+    staged = {name: write_once(spark, df, f"{state_dir}/{name}/input").cache() for name, df in inputs.items()}
     results = []
     for name, p in settings:
         key = _setting_key(p) + ("-holdout" if holdout else "")
         folder = f"{state_dir}/{name}/{key}"
-        if done := _finished(spark, folder):
+        if done := finished_attempt(spark, folder):
             results.append(done)
             continue
         ratings = staged[name]
@@ -352,8 +336,8 @@ def run_sweep(
             [row],
             "setting string, feedback string, rank int, max_iter int, reg double, alpha double, n bigint, mse double, rmse double",
         ).coalesce(1)
-        _write_once(spark, result, folder)
-        results.append(_finished(spark, folder))
+        write_once(spark, result, folder)
+        results.append(finished_attempt(spark, folder))
         log.info("%s: MSE: %s, RMSE: %s", key, m["mse"], m["rmse"])
     for df in staged.values():
         df.unpersist()

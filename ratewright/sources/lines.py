@@ -21,10 +21,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_text_lines(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
-    """Plain text files as a ``line`` column, optionally spread over ``partitions``."""
-    df = spark.read.text(path).withColumnRenamed("value", "line")
-    return df.repartition(partitions) if partitions else df
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Plain text files as a ``line`` column, with a column for each ``name=value`` folder level."""
+    return spark.read.text(path).withColumnRenamed("value", "line")
 
 
 def scan_delimited(lines: DataFrame, sep: str = ",", line_col: str = "line") -> DataFrame:

@@ -8,11 +8,13 @@ line inside whole-stage code generation and parallelises with the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.functions.text import is_blank, parse_int, parse_number, split_fields
-from ratewright.sources.lines import keep_valid, select_where
+from ratewright.sources.lines import keep_valid, read_text_lines, select_where
 
 EXPLICIT = "explicit"
 PLAYS = "plays"
@@ -73,3 +75,22 @@ def all_user_ids(lines: DataFrame) -> DataFrame:
     """Field 0 of every three-field line, as written, repeats kept."""
     fields = split_fields(F.col("line"))
     return lines.select(fields.alias("f")).where(F.size("f") == 3).select(F.get("f", 0).alias("user"))
+
+
+def load_rating_folders(
+    spark: SparkSession, root: str, feed_day: dt.date | None = None, on_error: str = "fail"
+) -> DataFrame:
+    """Typed ratings from plain text files in folders ``<root>/feed_day=<yyyy-MM-dd>``, one day or all.
+
+    Returns ``feed_day, user_id, item_id, rating``. A line feed, a carriage
+    return or both end a line.
+    """
+    lines = read_text_lines(spark, root).select(
+        "line",
+        F.col("feed_day").cast("date").alias("feed_day"),
+        F.lit(EXPLICIT).alias("feed"),
+        F.lit(None).cast("timestamp").alias("arrived_at"),
+    )
+    if feed_day is not None:
+        lines = lines.where(F.col("feed_day") == F.lit(feed_day))
+    return load_ratings(lines, on_error=on_error).select("feed_day", "user_id", "item_id", "rating")

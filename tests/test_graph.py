@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pytest
 
 from ratewright.operators import graph
 from ratewright.plans import graph_jobs
@@ -62,3 +63,17 @@ def test_components_of_the_tables(spark, data_root):
         pairs = [(r["src"], r["dst"]) for r in graph_jobs.edges(spark, tables_dir).collect()]
         got = {r["id"]: r["component"] for r in graph_jobs.graph_connected_components_job(spark, tables_dir).collect()}
         assert got == union_find_components(ids, pairs)
+
+
+def test_pagerank_solves_its_equations(spark):
+    rng = np.random.default_rng(4)
+    edges = [(int(a), int(b)) for a, b in rng.integers(0, 30, (90, 2)) if a != 29] + [(1, 2), (1, 2), (40, 40)]
+    n = 42
+    passing = np.zeros((n, n))
+    for a, b in edges:
+        passing[b, a] += 1 / sum(x == a for x, _ in edges)
+    exact = np.linalg.solve(np.eye(n) - 0.85 * passing, np.full(n, 0.15))
+    vertices = spark.createDataFrame([(i,) for i in range(n)], "id bigint")
+    got = {r["id"]: r["rank"] for r in graph.pagerank(vertices, spark.createDataFrame(edges, "src bigint, dst bigint")).collect()}
+    assert [got[i] for i in range(n)] == pytest.approx(exact.tolist(), rel=1e-3)
+    assert got[41] == pytest.approx(0.15) and got[40] == pytest.approx(1, rel=1e-3)

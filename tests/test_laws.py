@@ -11,7 +11,7 @@ from ratewright.operators import ratings_ops as ops
 from ratewright.operators.classify import score_fixed_weights
 from ratewright.plans import classify_jobs, feed_jobs, graph_jobs, recommend_jobs
 from ratewright.sources import ratings as rsrc
-from ratewright.sources.sinks import dated_folder, write_dated_lines
+from ratewright.sources.sinks import dated_folder, finished_attempt, write_dated_lines
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -115,22 +115,37 @@ def test_export_lines_match_recommendations(spark, tables):
     assert len(mismatched) <= max(1, len(by_user) // 1000)
 
 
-def test_daily_run_writes_every_stage(spark, data_root, scratch_dir):
-    tables = os.path.join(data_root, "sf0.001")
-    lines = feed_jobs.rating_lines(spark, tables)
+def test_daily_run_writes_every_stage_once(spark, data_root, scratch_dir):
+    lines = feed_jobs.rating_lines(spark, os.path.join(data_root, "sf0.001"))
     day = dt.date(2026, 11, 29)
     recs = recommend_jobs.daily_recommendation_run(lines, day, scratch_dir, k=3)
-    snap = spark.read.parquet(os.path.join(scratch_dir, "snapshots", f"all_ratings_{day.isoformat()}"))
+
+    def stage(*parts):
+        return finished_attempt(spark, os.path.join(scratch_dir, *parts))
+
+    snap = spark.read.parquet(stage("snapshots", day.isoformat()))
     n_users = snap.select("user_id").distinct().count()
-    n_items = snap.select("item_id").distinct().count()
-    assert recs.count() == n_users * min(3, n_items)
-    folder = dated_folder(os.path.join(scratch_dir, "resultrem"), day)
-    assert spark.read.text(os.path.join(folder, "lines")).count() == n_users
-    assert spark.read.json(os.path.join(folder, "report")).first()["n"] == snap.count()
-    ingest = os.path.join(scratch_dir, "ingest", day.isoformat())
-    day_lines = lines.where(F.col("feed_day") == F.lit(day)).count()
-    typed = spark.read.parquet(os.path.join(ingest, "ratings")).count()
-    assert typed + spark.read.parquet(os.path.join(ingest, "quarantine")).count() == day_lines
+    assert recs.count() == n_users * min(3, snap.select("item_id").distinct().count())
+    folder = dated_folder("resultrem", day)
+    assert spark.read.text(stage(folder, "lines")).count() == n_users
+    assert spark.read.json(stage(folder, "report")).first()["n"] == snap.count()
+    typed, rejected = (spark.read.parquet(stage("ingest", day.isoformat(), x)) for x in ("ratings", "quarantine"))
+    assert typed.count() + rejected.count() == lines.where(F.col("feed_day") <= F.lit(day)).count()
+    again = recommend_jobs.daily_recommendation_run(lines, day, scratch_dir, k=3)
+    assert sorted(again.collect()) == sorted(recs.collect())
+    assert len(os.listdir(os.path.join(scratch_dir, "models"))) == 1
+
+
+def test_daily_snapshots_equal_one_built_from_all_lines(spark, data_root, scratch_dir):
+    lines = feed_jobs.rating_lines(spark, os.path.join(data_root, "sf0.001"))
+    for day in (dt.date(2026, 10, 20), dt.date(2026, 10, 21), dt.date(2026, 10, 25)):
+        # What a stopped attempt leaves behind: a folder without its commit marker.
+        os.makedirs(os.path.join(scratch_dir, "snapshots", day.isoformat(), "stopped"))
+        merged = recommend_jobs.updated_snapshot(lines, day, scratch_dir)
+        whole = ops.ratings_snapshot_as_of(rsrc.load_ratings(lines, feed="explicit", on_error="drop"), day)
+        assert sorted(merged.collect()) == sorted(whole.collect())
+    last = spark.read.parquet(finished_attempt(spark, os.path.join(scratch_dir, "ingest", "2026-10-25", "ratings")))
+    assert last.agg(F.min("feed_day")).first()[0] > dt.date(2026, 10, 21)
 
 
 def test_export_job_writes_lists_and_lines(spark, data_root, scratch_dir):
