@@ -59,7 +59,8 @@ def store_typed_ratings(lines: DataFrame, out_dir: str) -> tuple[str, str]:
     parsed = rsrc.parse_rating_lines(lines).persist()
     ratings_path, quarantine_path = f"{out_dir}/ratings", f"{out_dir}/quarantine"
     ok = select_where(parsed, F.col("reason").isNull(), rsrc.RATING_COLUMNS)
-    ok.write.partitionBy("feed_day").parquet(ratings_path)
+    # Rows of a day are brought together, so that a day gets few files.
+    ok.hint("rebalance", "feed_day").write.partitionBy("feed_day").parquet(ratings_path)
     select_where(parsed, F.col("reason").isNotNull(), rsrc.QUARANTINE_COLUMNS).write.parquet(quarantine_path)
     parsed.unpersist()
     return ratings_path, quarantine_path
