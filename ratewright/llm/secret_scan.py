@@ -60,14 +60,17 @@ def _spans(text: Column, kind: str, order: int, pattern: str, group: int = 0, le
 def _linked(parts: DataFrame) -> DataFrame:
     """``row_key, linked``: weak secrets with the nearest identifier and endpoint within ``REACH``, and those two.
 
-    An interval join: parts meet by row and stretch of ``REACH`` characters, so
-    each is compared with the few around it only.
+    An interval join: every part is listed under all stretches of ``REACH``
+    characters it touches, weak secrets widened by ``REACH`` to both sides, so each
+    is compared with the few around it only, however long they are.
     """
-    stretch = F.floor(F.col("part.start") / REACH)
-    weak = parts.where(F.col("part.kind") == "weak_secret").withColumn("stretch", stretch)
-    others = parts.where(F.col("part.kind") != "weak_secret").select(
-        "row_key", F.col("part").alias("other"), F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("stretch")
-    )
+
+    def stretches(margin: int) -> Column:
+        first, last = F.col("part.start") - margin, F.col("part.end") + margin
+        return F.explode(F.sequence(F.floor(first / REACH), F.floor(last / REACH))).alias("stretch")
+
+    weak = parts.where(F.col("part.kind") == "weak_secret").select("row_key", "part", stretches(REACH))
+    others = parts.where(F.col("part.kind") != "weak_secret").select("row_key", F.col("part").alias("other"), stretches(0))
     apart = F.greatest(F.col("other.start") - F.col("part.end"), F.col("part.start") - F.col("other.end"), F.lit(0))
     near = weak.join(others, ["row_key", "stretch"]).withColumn("apart", apart).where(F.col("apart") <= REACH)
     nearest = [
