@@ -26,11 +26,14 @@ SURE_KINDS = {
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 0),
     "hex": (r"[0-9a-f]{24,}", 0, 0),
 }
+# Where a name begins: at a word, or after the underscore of a prefix as in ``DB_USER``.
+_NAME = r"(?i)(?:\b|(?<=_))"
+
 # Parts of a credential that mean nothing alone.
 WEAK_KINDS = {
-    "weak_secret": rf"(?i)\b(?:pass|pwd|key|auth|credentials?){_VALUE}[^\s\"',;]{{4,200}}",
-    "identifier": rf"(?i)\b(?:user(?:_?name|_?id)?|login|account|client_?id|access_?key_?id){_VALUE}[\w.@+-]{{2,200}}",
-    "endpoint": rf"(?i)\b(?:https?|ftp|jdbc:\w+|postgres|mysql|mongodb)://[^\s\"'<>]{{3,500}}|\b(?:host|endpoint|server){_VALUE}[\w.:-]{{3,200}}",
+    "weak_secret": rf"{_NAME}(?:pass|pwd|(?:secret_?)?(?:access_?)?key|auth|credentials?){_VALUE}[^\s\"',;]{{4,200}}",
+    "identifier": rf"{_NAME}(?:user(?:_?name|_?id)?|login|account|client_?id|access_?key_?id){_VALUE}[\w.@+-]{{2,200}}",
+    "endpoint": rf"(?i)\b(?:https?|ftp|jdbc:\w+|postgres|mysql|mongodb)://[^\s\"'<>]{{3,500}}|(?:\b|(?<=_))(?:host|endpoint|server){_VALUE}[\w.:-]{{3,200}}",
 }
 REACH = 300
 SPAN = "struct<start:int,order:int,kind:string,end:int>"
@@ -98,11 +101,14 @@ def with_secrets(docs: DataFrame) -> DataFrame:
     sure = [_spans(text, kind, i, *rule) for i, (kind, rule) in enumerate(SURE_KINDS.items())]
     weak = {k: (len(SURE_KINDS) + i, p) for i, (k, p) in enumerate(WEAK_KINDS.items())}
     row_key = F.struct(F.col("doc_id"), F.xxhash64(text))
+    # An access key id says who a secret is for, also without a name before it.
+    found_weak = [_spans(F.col("text"), k, i, p) for k, (i, p) in weak.items()]
+    found_weak.append(_spans(F.col("text"), "identifier", weak["identifier"][0], SURE_KINDS["access"][0]))
     complete = docs.where(text.rlike(WEAK_KINDS["weak_secret"]) & text.rlike(WEAK_KINDS["endpoint"]))
     parts = (
         complete.select(row_key.alias("row_key"), whole_text().alias("text"))
         .distinct()
-        .select("row_key", F.explode(F.concat(*[_spans(F.col("text"), k, i, p) for k, (i, p) in weak.items()])).alias("part"))
+        .select("row_key", F.explode(F.concat(*found_weak)).alias("part"))
     )
     linked = _linked(parts)
     found = docs.select("*", row_key.alias("row_key"), F.array_sort(F.concat(*sure)).alias("sure_spans"))
