@@ -31,9 +31,9 @@ _NAME = r"(?i)(?:\b|(?<=_))"
 
 # Parts of a credential that mean nothing alone.
 WEAK_KINDS = {
-    "weak_secret": rf"{_NAME}(?:pass|pwd|(?:secret_?)?(?:access_?)?key|auth|credentials?){_VALUE}[^\s\"',;]{{4,200}}",
-    "identifier": rf"{_NAME}(?:user(?:_?name|_?id)?|login|account|client_?id|access_?key_?id){_VALUE}[\w.@+-]{{2,200}}",
-    "endpoint": rf"(?i)\b(?:https?|ftp|jdbc:\w+|postgres|mysql|mongodb)://[^\s\"'<>]{{3,500}}|(?:\b|(?<=_))(?:host|endpoint|server){_VALUE}[\w.:-]{{3,200}}",
+    "weak_secret": rf"{_NAME}(?:pass|pwd|(?:secret_?)?(?:access_?)?key|auth|credentials?){_VALUE}[^\s\"',;]{{4,}}",
+    "identifier": rf"{_NAME}(?:user(?:_?name|_?id)?|login|account|client_?id|access_?key_?id){_VALUE}[\w.@+-]{{2,}}",
+    "endpoint": rf"(?i)\b(?:https?|ftp|jdbc:\w+|postgres|mysql|mongodb)://[^\s\"'<>]{{3,}}|(?:\b|(?<=_))(?:host|endpoint|server){_VALUE}[\w.:-]{{3,}}",
 }
 REACH = 300
 SPAN = "struct<start:int,order:int,kind:string,end:int>"
