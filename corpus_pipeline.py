@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ratewright.llm import bpe, mixing, quality, secret_scan, simhash
 from ratewright.llm.jobs import digested
-from ratewright.llm.texts import join_small, read_table, tokenizer_file, whole_text
+from ratewright.llm.texts import join_small, packed, read_table, tokenizer_file, whole_text
 from ratewright.session import run_dir
 
 MIN_QUALITY = 0.3
@@ -25,10 +25,24 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest id."""
-    groups = simhash.near_duplicate_groups(docs)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return join_small(docs, dropped, "doc_id", "left_anti")
+    """Keep exactly one row of each near-duplicate group, one with the smallest id.
+
+    Rows are told apart by id and text, so ids may repeat.
+    """
+    row_key = F.xxhash64("doc_id", whole_text())
+    keys = docs.select("doc_id", row_key.alias("row_key"))
+    found = simhash.near_duplicate_groups(docs.select(row_key.alias("doc_id"), "text"))
+    others = found.where("doc_id <> component_id").select(F.col("doc_id").alias("row_key"), "component_id").distinct().checkpoint()
+    firsts = others.select(F.col("component_id").alias("row_key"), "component_id").distinct()
+    members = join_small(keys, others.unionByName(firsts), "row_key").distinct().checkpoint()
+    kept = members.groupBy("component_id").agg(F.min_by("row_key", F.struct("doc_id", "row_key")).alias("kept"))
+    dropped = join_small(members, kept, "component_id").where("row_key <> kept").select("row_key")
+    left = join_small(packed(docs, "doc_id", "text").select("document", row_key.alias("row_key")), dropped, "row_key", "left_anti")
+    # Rows with the same id and text share a key: of these one stays.
+    repeated = keys.groupBy("row_key").count().where("count > 1").select("row_key").checkpoint()
+    once = join_small(left, repeated, "row_key", "left_anti")
+    first = join_small(left, repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return once.unionByName(first).select("document.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
