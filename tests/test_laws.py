@@ -148,6 +148,15 @@ def test_daily_snapshots_equal_one_built_from_all_lines(spark, data_root, scratc
     assert last.agg(F.min("feed_day")).first()[0] > dt.date(2026, 10, 21)
 
 
+def test_daily_snapshots_take_in_lines_that_arrive_late(spark, data_root, scratch_dir):
+    lines = feed_jobs.rating_lines(spark, os.path.join(data_root, "sf0.001"))
+    for day in (dt.date(2026, 10, 20), dt.date(2026, 10, 21), dt.date(2026, 10, 25)):
+        arrived = lines.where(F.col("arrived_at").isNull() | (F.to_date("arrived_at") <= F.lit(day)))
+        merged = recommend_jobs.updated_snapshot(arrived, day, scratch_dir)
+        whole = ops.ratings_snapshot_as_of(rsrc.load_ratings(arrived, feed="explicit", on_error="drop"), day)
+        assert sorted(merged.collect()) == sorted(whole.collect())
+
+
 def test_export_job_writes_lists_and_lines(spark, data_root, scratch_dir):
     from ratewright.plans import model_jobs
     from ratewright.sources import models
