@@ -16,6 +16,7 @@ from ratewright.llm import (
     language_model,
     mixing,
     paragraphs,
+    passages,
     quality,
     repetition,
     secret_scan,
@@ -79,8 +80,14 @@ def digested(encoded: DataFrame) -> DataFrame:
 
 
 def find_repeated_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every paragraph that repeats an earlier one, exactly or nearly, with the one that stays."""
-    return paragraphs.repeated_paragraphs(read_table(spark, tables_dir, "documents"))
+    """Every paragraph that repeats an earlier one, exactly or nearly, with the one that stays.
+
+    Whole lines have no ``word``. Passages that repeat whatever lines they stand in
+    begin at ``word`` and may overlap the lines listed.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    copied = passages.repeated_passages(docs).withColumn("exact", F.lit(True))
+    return paragraphs.repeated_paragraphs(docs).unionByName(copied, allowMissingColumns=True)
 
 
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

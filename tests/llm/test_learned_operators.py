@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratewright.llm import language_model, paragraphs, quality, vectors_dedup
+from ratewright.llm import jobs, language_model, paragraphs, passages, quality, vectors_dedup
 from plain_groups import components
 
 
@@ -101,6 +101,31 @@ def test_repeated_paragraphs_equal_all_pairs(spark):
     assert len(found ^ expected) <= 0.01 * len(expected)
 
 
+def test_copied_passages_are_found_whatever_lines_they_stand_in(spark, scratch_dir):
+    rng = random.Random(6)
+
+    def some(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    docs, own = [], some(400)
+    for i in range(60):
+        copied = some(51)
+        docs.append((2 * i, " ".join(some(70) + copied + some(70))))
+        inside = " ".join(some(90) + copied + some(90))
+        wrapped = some(20) + copied + some(20)
+        docs.append((2 * i + 1, inside if i % 2 else "\n".join(" ".join(wrapped[j : j + 7]) for j in range(0, 91, 7))))
+    docs += [(900, " ".join(own)), (901, None), (902, ""), (903, "same " * 300)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    got = jobs.find_repeated_paragraphs(spark, scratch_dir).collect()
+    assert {(r["doc_id"], r["kept_doc_id"]) for r in got} == {(2 * i + 1, 2 * i) for i in range(60)}
+    texts = dict(docs)
+    for r in got:
+        words, kept = texts[r["doc_id"]].split(), texts[r["kept_doc_id"]].split()
+        assert r["n_words"] >= passages.PASSAGE_WORDS
+        assert words[r["word"] :][: r["n_words"]] == kept[r["kept_word"] :][: r["n_words"]]
+        assert words[r["word"]] in texts[r["doc_id"]].split("\n")[r["line"]].split()
+
+
 def test_compression_tells_good_from_bad(spark):
     rng = random.Random(8)
     good = [" ".join(rng.choices("rain falls on the quiet town and people walk home".split(), k=80)) for _ in range(200)]
