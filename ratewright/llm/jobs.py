@@ -22,6 +22,7 @@ from ratewright.llm import (
     secret_scan,
     simhash,
     token_files,
+    toxicity,
     vectors_dedup,
 )
 from ratewright.llm.texts import fold_of, read_table, tokenizer_file
@@ -100,6 +101,11 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.score_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
 
 
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is toxic, whoever it speaks of."""
+    return toxicity.score_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
 def write_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents to a token store and return what it holds of each."""
     path = run_dir(spark, "token-store")

@@ -114,16 +114,18 @@ def quality_score(text: Column, model: CompressionModel | None) -> Column:
     return score(text)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, folds: int = 5) -> tuple[list[str], list[int]]:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, folds: int = 5, label: str = "quality"
+) -> tuple[list[str], list[int]]:
     """Texts and labels to learn from: a fixed, bounded choice by hash of the id.
 
     Ids of fold 0 are held out; null labels and texts over
     ``MAX_SAMPLE_CHARS`` characters are left out.
     """
-    known = labels.where((fold_of("doc_id", folds) != 0) & F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    known = labels.where((fold_of("doc_id", folds) != 0) & F.col(label).isin(0, 1)).select("doc_id", label)
     chosen = None
     for k in (0, 1):
-        some = known.where(F.col("quality") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_SAMPLES)
+        some = known.where(F.col(label) == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_SAMPLES)
         chosen = some if chosen is None else chosen.unionByName(some)
     rows = (
         docs.select("doc_id", whole_text().alias("text"))
@@ -133,7 +135,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, folds: int = 5) -> tuple
         .limit(2 * MAX_SAMPLES)
         .collect()
     )
-    return [r["text"] for r in rows], [r["quality"] for r in rows]
+    return [r["text"] for r in rows], [r[label] for r in rows]
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
