@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.functions.text import is_digits_and_dots, split_fields
+from ratewright.operators import activity
 from ratewright.operators import ratings_ops as ops
 from ratewright.operators import reports
 from ratewright.plans.sql_text import PARSED_RATING_LINES, fields, md5_bucket
@@ -255,3 +256,32 @@ SELECT line, list_transform({fields('line')},
        lambda x: regexp_full_match(x, '[.\\p{{Nd}}]*') AND NOT regexp_matches(x, '[\\x{{10000}}-\\x{{10FFFF}}]')) AS is_numeric
 FROM rating_lines
 """
+
+
+def rating_in_force_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The star rating that stood when its user played the item, for every play."""
+    return activity.rating_in_force(load_ratings_job(spark, tables_dir))
+
+
+RATING_IN_FORCE_SQL = f"""
+WITH {PARSED_RATING_LINES},
+plays AS (SELECT user_id, item_id, rating AS plays, arrived_at AS played_at FROM valid_ratings WHERE feed = 'plays'),
+given AS (
+  SELECT user_id, item_id, arrived_at AS rated_at, max(rating) AS rating
+  FROM valid_ratings WHERE feed = 'explicit' AND arrived_at IS NOT NULL GROUP BY ALL
+)
+SELECT p.user_id, p.item_id, plays, played_at, g.rating, g.rated_at
+FROM plays p ASOF LEFT JOIN given g ON p.user_id = g.user_id AND p.item_id = g.item_id AND p.played_at > g.rated_at
+"""
+
+
+def active_users_in_range_job(spark: SparkSession, tables_dir: str, spans: DataFrame | None = None) -> DataFrame:
+    """Distinct active users of each span of days; by default of the week and the month up to each feed day.
+
+    ``spans`` has ``first_day`` and ``last_day``. The lines are read once, to store
+    the daily summaries; the spans are answered from these.
+    """
+    folder = f"{run_dir(spark, 'daily-users')}/days"
+    activity.store_daily_users(load_ratings_job(spark, tables_dir), folder)
+    stored = activity.daily_users(spark, folder)
+    return activity.active_users(activity.spans_to_each_day(stored) if spans is None else spans, stored)

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.operators import graph
+from ratewright.operators import graph, network
 from ratewright.plans.sql_text import as_int, fields
+from ratewright.session import run_dir
 from ratewright.sources.graph_lines import load_edges, load_vertices
 from ratewright.sources.id_lists import count_list_ids
 from ratewright.sources.lines import read_table
 
 DEFAULT_ATTRS = ("unknown", "Missing")
+# The artist whom a tenth of all edges point at.
+CELEBRITY = 42
 
 
 def vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,6 +93,49 @@ def graph_pagerank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.pagerank(graph_vertices(spark, tables_dir), edges(spark, tables_dir))
 
 
+# Both directions of every pair of neighbours.
+_NEIGHBOURS = f"""
+{GRAPH_SQL},
+n AS (SELECT src AS u, dst AS v FROM e WHERE src <> dst UNION SELECT dst, src FROM e WHERE src <> dst)"""
+
+
+def graph_triangles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely each vertex's neighbours are linked among themselves."""
+    return network.triangles(graph_vertices(spark, tables_dir), edges(spark, tables_dir))
+
+
+GRAPH_TRIANGLES_SQL = f"""
+WITH {_NEIGHBOURS},
+near AS (SELECT u AS id, count(*) AS d FROM n GROUP BY u),
+closed AS (SELECT a.u AS id, count(*) / 2 AS t FROM n a JOIN n b ON b.u = a.v JOIN n c ON c.u = b.v AND c.v = a.u GROUP BY a.u)
+SELECT gv.id, coalesce(d, 0) AS n_neighbours, CAST(coalesce(t, 0) AS BIGINT) AS n_triangles,
+       CASE WHEN d >= 2 THEN coalesce(t, 0) / (d * (d - 1) / 2) END AS clustering
+FROM gv LEFT JOIN near ON near.id = gv.id LEFT JOIN closed ON closed.id = gv.id
+"""
+
+
+def graph_core_numbers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep in the network each vertex sits."""
+    return network.core_numbers(graph_vertices(spark, tables_dir), edges(spark, tables_dir))
+
+
+def graph_hops_job(spark: SparkSession, tables_dir: str, start: int = CELEBRITY) -> DataFrame:
+    """Steps from one vertex to all others."""
+    folder = f"{run_dir(spark, 'graph-hops')}/steps"
+    return network.hops_from(graph_vertices(spark, tables_dir), edges(spark, tables_dir), start, folder)
+
+
+GRAPH_HOPS_SQL = f"""
+WITH RECURSIVE {_NEIGHBOURS.strip()},
+reached(id, hops) AS (
+  SELECT id, 0 FROM gv WHERE id = {CELEBRITY}
+  UNION
+  SELECT n.v, hops + 1 FROM reached JOIN n ON n.u = reached.id WHERE hops < 40
+)
+SELECT gv.id, CAST(min(hops) AS INTEGER) AS hops FROM gv LEFT JOIN reached ON reached.id = gv.id GROUP BY gv.id
+"""
+
+
 def graph_build_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.graph_counts(graph_vertices(spark, tables_dir), edges(spark, tables_dir))
 

@@ -18,7 +18,7 @@ from pyspark.storagelevel import StorageLevel
 
 from ratewright.operators import als as als_ops
 from ratewright.operators.als import AlsParams
-from ratewright.operators.metrics import join_predictions, regression_error, regression_error_by
+from ratewright.operators.metrics import error_interval, join_predictions, regression_error, regression_error_by
 from ratewright.operators.ratings_ops import train_test_split_keyed
 from ratewright.plans.feed_jobs import explicit_ratings, rating_lines
 from ratewright.plans.sql_text import PARSED_RATING_LINES, dot
@@ -170,6 +170,12 @@ GROUP BY feed_day
 """
 
 
+def rating_error_interval_job(spark: SparkSession, tables_dir: str, seed: int = 11) -> DataFrame:
+    """The saved model's error with the interval that chance alone would give it."""
+    ratings = explicit_ratings(spark, tables_dir)
+    return error_interval(als_ops.score_ratings(ratings, user_factors(spark, tables_dir), item_factors(spark, tables_dir)), seed)
+
+
 # --- training ---------------------------------------------------------------
 
 

@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from ratewright.operators import graph
+from ratewright.operators import graph, network
 from ratewright.plans import graph_jobs
 
 
@@ -77,3 +77,66 @@ def test_pagerank_solves_its_equations(spark):
     got = {r["id"]: r["rank"] for r in graph.pagerank(vertices, spark.createDataFrame(edges, "src bigint, dst bigint")).collect()}
     assert [got[i] for i in range(n)] == pytest.approx(exact.tolist(), rel=1e-3)
     assert got[41] == pytest.approx(0.15) and got[40] == pytest.approx(1, rel=1e-3)
+
+
+def plain_cores(ids, pairs):
+    """Core numbers by taking off the vertex with the fewest neighbours, again and again."""
+    near = {i: set() for i in ids}
+    for a, b in pairs:
+        if a != b:
+            near[a].add(b)
+            near[b].add(a)
+    cores, k = {}, 0
+    while near:
+        v = min(near, key=lambda x: len(near[x]))
+        k = max(k, len(near[v]))
+        cores[v] = k
+        for w in near.pop(v):
+            near[w].discard(v)
+    return cores
+
+
+def plain_hops(ids, pairs, start):
+    near = {i: set() for i in ids}
+    for a, b in pairs:
+        near[a].add(b)
+        near[b].add(a)
+    hops, last = dict.fromkeys(ids), {start} & near.keys()
+    step = 0
+    while last:
+        hops |= dict.fromkeys(last, step)
+        last = {w for v in last for w in near[v] if hops[w] is None}
+        step += 1
+    return hops
+
+
+def test_cores_hops_and_triangles_of_random_graphs(spark, scratch_dir):
+    rng = np.random.default_rng(7)
+    pairs = [(int(a), int(b)) for a, b in rng.integers(0, 40, (130, 2))]
+    pairs += [(100 + i, 101 + i) for i in range(25)] + [(5, 100)]  # a long chain from the graph
+    pairs += [(200 + i, 200 + (i + 1) % 12) for i in range(12)]  # a ring
+    pairs += [(300 + i, 300 + j) for i in range(6) for j in range(i)]  # six that are all neighbours
+    pairs += [(400, 401 + i) for i in range(20)] + [(401, 430), (430, 431)]  # a star with a longer arm
+    ids = sorted({x for p in pairs for x in p} | {999})
+    vertices = spark.createDataFrame([(i,) for i in ids], "id bigint")
+    edges = _edges(spark, pairs)
+    cores = {r["id"]: r["core"] for r in network.core_numbers(vertices, edges).collect()}
+    assert cores == plain_cores(ids, pairs)
+    assert (cores[110], cores[205], cores[303], cores[999]) == (1, 2, 5, 0)
+
+    for start in (5, 999, 12345):
+        folder = os.path.join(scratch_dir, str(start))
+        assert {r["id"]: r["hops"] for r in network.hops_from(vertices, edges, start, folder).collect()} == plain_hops(ids, pairs, start)
+
+    near = {i: {b for a, b in pairs + [(b, a) for a, b in pairs] if a == i and b != i} for i in ids}
+    for r in network.triangles(vertices, edges).collect():
+        n, t = len(near[r["id"]]), sum(b in near[a] for a in near[r["id"]] for b in near[r["id"]]) // 2
+        assert (r["n_neighbours"], r["n_triangles"]) == (n, t)
+        assert r["clustering"] == (None if n < 2 else pytest.approx(t / (n * (n - 1) / 2)))
+
+
+def test_network_without_edges(spark, scratch_dir):
+    vertices, edges = spark.createDataFrame([(1,), (2,)], "id bigint"), _edges(spark, [(1, 1)])
+    assert {tuple(r) for r in network.core_numbers(vertices, edges).collect()} == {(1, 0), (2, 0)}
+    assert {tuple(r) for r in network.triangles(vertices, edges).collect()} == {(1, 0, 0, None), (2, 0, 0, None)}
+    assert {tuple(r) for r in network.hops_from(vertices, edges, 1, f"{scratch_dir}/hops").collect()} == {(1, 0), (2, None)}

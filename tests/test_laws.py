@@ -93,12 +93,12 @@ def test_latest_merge_ignores_batching_and_repeats(spark, tables):
 
 
 def test_dated_folder_rerun_replaces_only_that_day(spark, scratch_dir):
-    prefix = os.path.join(scratch_dir, "resultrem")
+    prefix = os.path.join(scratch_dir, "recommendations")
     day1, day2 = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
     write_dated_lines(spark.createDataFrame([("a",), ("b",)], "line string"), prefix, day1)
     write_dated_lines(spark.createDataFrame([("c",)], "line string"), prefix, day2)
     write_dated_lines(spark.createDataFrame([("d",)], "line string"), prefix, day1)
-    assert dated_folder(prefix, day1).endswith("resultrem_2024-03-01")
+    assert dated_folder(prefix, day1).endswith("recommendations_2024-03-01")
     assert sorted(r[0] for r in spark.read.text(dated_folder(prefix, day1)).collect()) == ["d"]
     assert sorted(r[0] for r in spark.read.text(dated_folder(prefix, day2)).collect()) == ["c"]
 
@@ -126,7 +126,7 @@ def test_daily_run_writes_every_stage_once(spark, data_root, scratch_dir):
     snap = spark.read.parquet(stage("snapshots", day.isoformat()))
     n_users = snap.select("user_id").distinct().count()
     assert recs.count() == n_users * min(3, snap.select("item_id").distinct().count())
-    folder = dated_folder("resultrem", day)
+    folder = dated_folder("recommendations", day)
     assert spark.read.text(stage(folder, "lines")).count() == n_users
     assert spark.read.json(stage(folder, "report")).first()["n"] == snap.count()
     typed, rejected = (spark.read.parquet(stage("ingest", day.isoformat(), x)) for x in ("ratings", "quarantine"))
