@@ -22,13 +22,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from ratewright.llm.texts import in_slices, whole_text
+from ratewright.llm.texts import runs_of, whole_text
 from ratewright.llm.vocabulary import Vocabulary, vocabulary
 
 PIECE_CHARS = 4096
 FIRST_WINDOW = 2
+# A task holds about so many characters as text at once, and the ids of so many units of up to so many characters.
+CHARS_AT_ONCE = 1_000_000
+MAX_KNOWN = 200_000
+MAX_KNOWN_CHARS = 64
 
 # A space before anything but white space: no token spans the place before it.
 WORD_START = re.compile(r" (?=\S)")
@@ -57,8 +62,10 @@ class TreeEncoder:
     def _encode_pieces(self, texts: list[str]) -> list[Piece]:
         """Each piece on its own."""
         split = [split_units(t) for t in texts]
-        known = self.vocabulary.learn(split)
-        return [Piece(units, [known[u] for u in units]) for units in split]
+        known = self.vocabulary.learn([[u for u in units if len(u) <= MAX_KNOWN_CHARS] for units in split])
+        long = [u for units in split for u in units if len(u) > MAX_KNOWN_CHARS]
+        of_long = iter(self.vocabulary.encode(long))
+        return [Piece(units, [known[u] if len(u) <= MAX_KNOWN_CHARS else next(of_long) for u in units]) for units in split]
 
     def _halves(self, text: str) -> list[str]:
         """Leaves of the tree of halves, left to right."""
@@ -101,17 +108,21 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary(tokenizer_file)
+        words = vocabulary(tokenizer_file, MAX_KNOWN)
         encoder = TreeEncoder(words)
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for run in in_slices(texts):
+            column = batch.column("text")
+            for run in runs_of(pc.utf8_length(column).to_numpy(), CHARS_AT_ONCE):
                 part = batch.slice(run.start, run.stop - run.start)
-                ids = encoder.encode(texts[run])
-                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32))
-                decoded = pa.array([words.decode(x) for x in ids], pa.string())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, decoded], ["doc_id", "ids", "decoded"])
+                texts = part.column("text").to_pylist()
+                # Documents taken several times lie side by side; each is encoded once.
+                once = list(dict.fromkeys(texts))
+                ids = dict(zip(once, encoder.encode(once), strict=True))
+                decoded = {text: words.decode(x) for text, x in ids.items()}
+                ends = np.cumsum([0, *(len(ids[t]) for t in texts)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(ends, np.concatenate([ids[t] for t in texts]).astype(np.int32))
+                columns = [part.column("doc_id"), lists, pa.array([decoded[t] for t in texts], pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
 
     rows = docs.select("doc_id", whole_text().alias("text"))
     return rows.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded string")

@@ -70,13 +70,14 @@ def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return digested(bpe.encode_documents(docs, tokenizer_file("byte_bpe_50k.json")))
 
 
-def digested(encoded: DataFrame) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of encoded documents."""
+def digested(encoded: DataFrame, *more: str) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of encoded documents, and ``more`` of their columns."""
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        *more,
     )
 
 

@@ -13,6 +13,8 @@ exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,8 @@ WEAK_KINDS = {
     "endpoint": rf"(?i)\b(?:https?|ftp|jdbc:\w+|postgres|mysql|mongodb)://[^\s\"'<>]{{3,}}|(?:\b|(?<=_))(?:host|endpoint|server){_VALUE}[\w.:-]{{3,}}",
 }
 REACH = 300
+# Matches handled at once in a text.
+BLOCK = 512
 SPAN = "struct<start:int,order:int,kind:string,end:int>"
 
 
@@ -46,7 +50,7 @@ def _spans(text: Column, kind: str, order: int, pattern: str, group: int = 0, le
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
         lambda gap, match: F.struct(F.length(gap).alias("gap"), F.length(match).alias("size"), match.alias("match")),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    none = F.array().cast(f"array<{SPAN}>")
 
     def step(state: Column, m: Column) -> Column:
         begin = state["at"] + m["gap"]
@@ -56,8 +60,38 @@ def _spans(text: Column, kind: str, order: int, pattern: str, group: int = 0, le
         spans = F.when(long_enough, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
-    listed = F.aggregate(found, start, step, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), listed).otherwise(F.array().cast(f"array<{SPAN}>"))
+    def in_block(at: Column, block: Column) -> Column:
+        return F.aggregate(block, F.struct(at.alias("at"), none.alias("spans")), step)
+
+    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    listed = _by_blocks(found, start, in_block, lambda states: F.flatten(F.transform(states, lambda x: x["spans"])))
+    return F.when(text.rlike(pattern), listed).otherwise(none)
+
+
+def _by_blocks(items: Column, start: Column, in_block: Callable, finish: Callable) -> Column:
+    """Go through a long array block by block, handing on how far the text has been read (``at``).
+
+    Adding to an array copies it, so a text with very many matches would take
+    time with the square of their number if they went into one array one by one.
+    ``items`` is not empty.
+    """
+
+    def run(items: Column) -> Column:
+        last = F.floor((F.size(items) - 1) / BLOCK).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * BLOCK + 1, F.lit(BLOCK)))
+        return F.aggregate(
+            blocks,
+            F.array(start),
+            lambda states, block: F.concat(states, F.array(in_block(F.element_at(states, -1)["at"], block))),
+            finish,
+        )
+
+    return _given(items, run)
+
+
+def _given(value: Column, use: Callable) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _linked(parts: DataFrame) -> DataFrame:
@@ -132,16 +166,27 @@ def redacted(docs: DataFrame, mark: str = "[REDACTED]") -> DataFrame:
     """
     weak = F.filter("linked_spans", lambda s: s["kind"] == "weak_secret")
     spans = F.array_sort(F.concat("sure_spans", weak))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substring(F.col("text"), state["at"] + 1, s["start"] - state["at"])
-        # A span that overlaps the one before only extends what is left out.
-        text = F.when(s["start"] >= state["at"], F.concat(state["text"], gap, F.lit(mark))).otherwise(state["text"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), text.alias("text"))
+    def in_block(at: Column, block: Column) -> Column:
+        """What the block leaves of the text from ``at`` to its last span."""
+        end = F.greatest(at, F.array_max(F.transform(block, lambda x: x["end"])))
+        part = F.struct(at.alias("from"), F.substring(F.col("text"), at + 1, end - at).alias("text"))
 
-    rest = F.aggregate(
-        spans, start, step, lambda s: F.concat(s["text"], F.substring(F.col("text"), s["at"] + 1, F.length("text")))
-    )
+        def cut(part: Column) -> Column:
+            def step(state: Column, x: Column) -> Column:
+                gap = F.substring(part["text"], state["at"] - part["from"] + 1, x["start"] - state["at"])
+                # A span that overlaps the one before only extends what is left out.
+                text = F.when(x["start"] >= state["at"], F.concat(state["text"], gap, F.lit(mark))).otherwise(state["text"])
+                return F.struct(F.greatest(state["at"], x["end"]).alias("at"), text.alias("text"))
+
+            return F.aggregate(block, F.struct(part["from"].alias("at"), F.lit("").alias("text")), step)
+
+        return _given(part, cut)
+
+    def finish(states: Column) -> Column:
+        rest = F.substring(F.col("text"), F.element_at(states, -1)["at"] + 1, F.length("text"))
+        return F.concat(F.array_join(F.transform(states, lambda x: x["text"]), ""), rest)
+
+    rest = _by_blocks(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), in_block, finish)
     clean = F.when(F.size(spans) > 0, rest).otherwise(F.col("text"))
     return with_secrets(docs).select(F.col("document").withField("text", clean).alias("document")).select("document.*")

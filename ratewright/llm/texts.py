@@ -32,15 +32,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def in_slices(texts: Sequence[str], most_chars: int = 4_000_000) -> Iterator[slice]:
-    """Cut a batch into runs of about ``most_chars`` characters or one text, to bound what a task holds at once."""
-    run = np.cumsum([len(t) for t in texts]) // most_chars
-    cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(texts)]
+def runs_of(lengths: Sequence[int], most: int) -> Iterator[slice]:
+    """Cut a sequence of lengths into runs that add up to about ``most``, or one length."""
+    run = np.cumsum(lengths) // most
+    cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(lengths)]
     for a, b in zip(cuts, cuts[1:], strict=False):
         if a < b:
             yield slice(a, b)
 
 
+def in_slices(texts: Sequence[str], most_chars: int = 4_000_000) -> Iterator[slice]:
+    """Cut a batch into runs of about ``most_chars`` characters or one text, to bound what a task holds at once."""
+    return runs_of([len(t) for t in texts], most_chars)
+
+
 def packed(docs: DataFrame, *needed: str) -> DataFrame:
     """The needed columns, and all of them in ``document``, so that no other name can clash with an operator's own."""
     return docs.select(*needed, F.struct("*").alias("document"))

@@ -15,7 +15,7 @@ row is one block of documents in rising order of id.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain, islice
 from typing import NamedTuple
 
@@ -30,6 +30,8 @@ from ratewright.llm.vocabulary import Vocabulary, vocabulary
 SELECT_STEP = 256
 # Different words whose ids a worker keeps, about 200 bytes each.
 MAX_KNOWN_WORDS = 1_300_000
+# Stands for a missing document id in the files; it sorts first, as null does.
+NO_ID = -(1 << 63)
 BLOCK_SCHEMA = (
     "first_doc_id long, block int, n_docs long, n_ids long, id_bytes int, ids binary, "
     "low_bits int, low binary, high binary, samples binary, doc_ids binary"
@@ -113,6 +115,13 @@ def encode_by_word(texts: list[str], words: Vocabulary, end_id: int) -> tuple[by
     return b"".join(of_text), np.cumsum([len(x) for x in of_text]) // words.id_type.itemsize
 
 
+def ids_between(row, first: int, last: int) -> np.ndarray:
+    """Token ids of the documents ``first`` to ``last`` of a stored block, by two look-ups in its boundaries."""
+    b = Boundaries(row.low_bits, row.low, row.high, row.samples)
+    begin = offset(b, first - 1) if first else 0
+    return np.frombuffer(row.ids, f"<u{row.id_bytes}")[begin : offset(b, last)].astype("<u4")
+
+
 def _pack(block: int, doc_ids: np.ndarray, ids: bytes, ends: np.ndarray, id_bytes: int) -> dict:
     b = encode_boundaries(ends)
     return {
@@ -126,8 +135,10 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """Encode every text and write the ids to ``path``, in rising order of ``doc_id``.
 
     A null text counts as empty and consists of ``end_id`` alone. Ids take two
-    bytes where the vocabulary allows. Rows that share an id lie side by side.
+    bytes where the vocabulary allows. Rows that share an id lie side by side,
+    those without one come first.
     """
+
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Spark runs a task per core already; the library's own threads would only wait for one.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -138,7 +149,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             yield pd.DataFrame([_pack(block, part["doc_id"].to_numpy(), ids, ends, words.id_type.itemsize)])
 
     ordered = (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+        docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), whole_text().alias("text"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
@@ -171,6 +182,22 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                     }
                 )
 
-    return blocks.join(F.broadcast(bases), ["first_doc_id", "block"]).mapInPandas(
+    found = blocks.join(F.broadcast(bases), ["first_doc_id", "block"]).mapInPandas(
         documents, "doc_id long, start long, n_tokens long, ids binary"
     )
+    return found.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id")))
+
+
+def find_documents(spark: SparkSession, path: str, doc_ids: Sequence[int]) -> DataFrame:
+    """``doc_id, ids`` of some documents of the store, without decoding the blocks they lie in."""
+    wanted = np.unique(np.array(doc_ids, dtype=np.int64))
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                held = np.frombuffer(row.doc_ids, "<i8")
+                places = np.flatnonzero(np.isin(held, wanted))
+                yield pd.DataFrame({"doc_id": held[places], "ids": [ids_between(row, i, i).tobytes() for i in places.tolist()]})
+
+    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
+    return blocks.where(F.col("first_doc_id") <= int(wanted.max(initial=NO_ID))).mapInPandas(find, "doc_id long, ids binary")

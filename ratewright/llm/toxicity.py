@@ -77,9 +77,11 @@ def features_of(words: set[str]) -> set[str]:
     return words | {w[:n] + "-" for w in words for n in STEMS if len(w) > n}
 
 
-def _telling_features(listed: list[set[str]], toxic: np.ndarray, most: int) -> list[str]:
+def _telling_features(texts: list[str], toxic: np.ndarray, most: int) -> list[str]:
     """The features whose presence differs most between the labels, by the signed root of chi-square."""
-    counts = {y: Counter(f for fs, t in zip(listed, toxic, strict=True) if t == y for f in fs) for y in (0, 1)}
+    counts = Counter(), Counter()
+    for text, label in zip(texts, toxic, strict=True):
+        counts[int(label)].update(features_of(words_of(text)))
     names = sorted(f for f in counts[0].keys() | counts[1].keys() if counts[0][f] + counts[1][f] >= LEAST_TEXTS)
     n = np.array([(toxic == 0).sum(), (toxic == 1).sum()])
     have = np.array([[counts[0][f], counts[1][f]] for f in names]).reshape(-1, 2)
@@ -89,14 +91,23 @@ def _telling_features(listed: list[set[str]], toxic: np.ndarray, most: int) -> l
     return [names[i] for i in np.argsort(-strength, kind="stable")[:most]]
 
 
-def _presence(listed: list[set[str]], names: list[str]) -> np.ndarray:
-    """A row per text and a column per feature, with a last column of ones."""
+def _presence(texts: list[str], names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A row per text and a column per feature, with a last column of ones; and what exchanging names changes in it."""
     place = {f: i for i, f in enumerate(names)}
-    x = np.zeros((len(listed), len(names) + 1), dtype=np.float32)
-    x[:, -1] = 1
-    for row, features in zip(x, listed, strict=True):
-        row[[place[f] for f in features & place.keys()]] = 1
-    return x
+
+    def row(words: set[str]) -> np.ndarray:
+        x = np.zeros(len(names) + 1, dtype=np.float32)
+        x[[place[f] for f in features_of(words) & place.keys()]] = 1
+        x[-1] = 1
+        return x
+
+    x, change = np.zeros((len(texts), len(names) + 1), dtype=np.float32), []
+    for i, text in enumerate(texts):
+        words = words_of(text)
+        x[i], others = row(words), exchanged(words)
+        if others != words:
+            change.append(x[i] - row(others))
+    return x, np.array(change, dtype=np.float32).reshape(-1, x.shape[1])
 
 
 def train(
@@ -118,11 +129,8 @@ def train(
     y = np.array(labels, dtype=np.float64)
     if len(np.unique(y)) < 2:
         return None
-    words = [words_of(t) for t in texts]
-    names = _telling_features([features_of(w) for w in words], y, most)
-    x = _presence([features_of(w) for w in words], names)
-    swapped = [(i, w) for i, w in enumerate(map(exchanged, words)) if w != words[i]]
-    change = x[[i for i, _ in swapped]] - _presence([features_of(w) for _, w in swapped], names)
+    names = _telling_features(texts, y, most)
+    x, change = _presence(texts, names)
     share = y.mean() if toxic_share is None else toxic_share
     weight = np.where(y == 1, share / y.mean(), (1 - share) / (1 - y.mean()))
     held = np.full(x.shape[1], pull)
@@ -130,12 +138,13 @@ def train(
     fixed = np.diag(held) + penalty * (change.T @ change).astype(np.float64)
     w = np.zeros(x.shape[1])
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        curve = (weight * p * (1 - p)).astype(np.float32)
-        slope = x.T @ (weight * (p - y)) + fixed @ w
-        step = np.linalg.solve((x * curve[:, None]).T @ x + fixed, slope)
+        p = 1 / (1 + np.exp(-np.clip(x @ w.astype(np.float32), -30, 30).astype(np.float64)))
+        root = np.sqrt(weight * p * (1 - p)).astype(np.float32)
+        slope = x.T @ (weight * (p - y)).astype(np.float32) + fixed @ w
+        curved = x * root[:, None]
+        step = np.linalg.solve(curved.T @ curved + fixed, slope)
         w -= step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-4:
             break
     return ToxicityModel({f: float(v) for f, v in zip(names, w, strict=False)}, float(w[-1]))
 

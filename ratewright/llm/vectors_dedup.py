@@ -98,21 +98,23 @@ def near_duplicate_vectors(
     ``component_id`` the smallest ``vec_id`` reachable over links, and the row with
     that id is ``kept``. Null vectors or labels, zero vectors and those with null
     or non-finite components link with nothing. Equal vectors are compared once.
+    Different vectors that share an id count and link each for itself.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", F.col("embedding").cast("array<double>"))
     fine = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     usable = rows.where(F.col("label").isNotNull() & fine & F.exists("embedding", lambda x: x != 0))
-    distinct = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-    distinct = distinct.withColumn("width", F.size("embedding")).checkpoint()
+    distinct = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    # Ids may repeat, so each distinct vector goes by a number of its own.
+    distinct = distinct.withColumns({"width": F.size("embedding"), "vec_id": F.monotonically_increasing_id()}).checkpoint()
     compared = _compare_in_leaves(distinct, threshold, trees, leaf_rows, seed).checkpoint()
     links = compared.where("vec_id <> leader").select(F.col("vec_id").alias("src"), F.col("leader").alias("dst"))
     groups = label_groups(distinct.select(F.col("vec_id").alias("doc_id")), links).withColumnRenamed("doc_id", "vec_id")
     counted = compared.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    named = (
-        distinct.join(counted, "vec_id")
-        .join(groups, "vec_id")
-        .select("label", "embedding", (F.col("n_links") + F.col("copies") - 1).alias("n_links"), "component_id")
+    members = distinct.join(counted, "vec_id").join(groups.withColumnRenamed("component_id", "group"), "vec_id").checkpoint()
+    smallest = members.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    named = members.join(smallest, "group").select(
+        "label", "embedding", (F.col("n_links") + F.col("copies") - 1).alias("n_links"), "component_id"
     )
     out = rows.join(named, ["label", "embedding"], "left").select(
         "vec_id",

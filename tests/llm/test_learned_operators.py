@@ -148,3 +148,10 @@ def test_empty_tables_give_empty_results(spark):
     assert quality.score_documents(docs, spark.createDataFrame([], "doc_id long, quality int")).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vectors_dedup.near_duplicate_vectors(vectors).count() == 0
+
+
+def test_vectors_that_share_an_id_count_for_themselves(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [1.0, 0.001], 0), (3, [1.0, 0.002], 0)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = vectors_dedup.near_duplicate_vectors(frame).collect()
+    assert sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in got) == [(1, 0, 1), (1, 2, 1), (2, 2, 1), (3, 2, 1)]
