@@ -58,7 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document of the mix, with digests to check them by."""
     encoded = bpe.encode_documents(docs, tokenizer_file("byte_bpe_50k.json"))
-    return digested(encoded)
+    return digested(encoded, "ids")
 
 
 STAGES = [
