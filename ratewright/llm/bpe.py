@@ -15,6 +15,7 @@ sides.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -31,8 +32,10 @@ from ratewright.llm.vocabulary import Vocabulary, vocabulary
 PIECE_CHARS = 4096
 FIRST_WINDOW = 2
 # A task holds about so many characters as text at once, and the ids of so many units of up to so many characters.
-CHARS_AT_ONCE = 1_000_000
-MAX_KNOWN = 200_000
+CHARS_AT_ONCE = 250_000
+MAX_KNOWN = 500_000
+# Threads of the tokenizer library in a task; each holds memory of its own.
+THREADS = 2
 MAX_KNOWN_CHARS = 64
 
 # A space before anything but white space: no token spans the place before it.
@@ -99,16 +102,19 @@ class TreeEncoder:
         return out
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, max_known: int = MAX_KNOWN) -> DataFrame:
     """``doc_id, ids, decoded`` for every row of ``docs``.
 
     ``ids`` are the token ids of the whole text and ``decoded`` the text they
     stand for. A null text counts as empty and has no ids. Repeated rows give
-    repeated results.
+    repeated results. A task remembers the ids of ``max_known`` stretches of text:
+    fewer take less memory and more time.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary(tokenizer_file, MAX_KNOWN)
+        os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
+        pa.default_memory_pool().release_unused()
+        words = vocabulary(tokenizer_file, max_known)
         encoder = TreeEncoder(words)
         for batch in batches:
             column = batch.column("text")
@@ -123,6 +129,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 lists = pa.ListArray.from_arrays(ends, np.concatenate([ids[t] for t in texts]).astype(np.int32))
                 columns = [part.column("doc_id"), lists, pa.array([decoded[t] for t in texts], pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
+                # Arrow keeps what it has freed, which would add up with the ids that a task remembers.
+                pa.default_memory_pool().release_unused()
 
     rows = docs.select("doc_id", whole_text().alias("text"))
     return rows.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded string")
