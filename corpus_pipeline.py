@@ -16,6 +16,8 @@ from ratewright.llm.texts import join_small, packed, read_table, tokenizer_file,
 from ratewright.session import run_dir
 
 MIN_QUALITY = 0.3
+# Stretches of text whose token ids a task remembers: few, since the executors still hold what earlier stages used.
+MAX_KNOWN = 50_000
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document of the mix, with digests to check them by."""
-    encoded = bpe.encode_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    encoded = bpe.encode_documents(docs, tokenizer_file("byte_bpe_50k.json"), MAX_KNOWN)
     return digested(encoded, "ids")
 
 
