@@ -38,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     firsts = others.select(F.col("component_id").alias("row_key"), "component_id").distinct()
     members = join_small(keys, others.unionByName(firsts), "row_key").distinct().checkpoint()
     kept = members.groupBy("component_id").agg(F.min_by("row_key", F.struct("doc_id", "row_key")).alias("kept"))
-    dropped = join_small(members, kept, "component_id").where("row_key <> kept").select("row_key")
+    dropped = join_small(members, kept.checkpoint(), "component_id").where("row_key <> kept").select("row_key").checkpoint()
     left = join_small(packed(docs, "doc_id", "text").select("document", row_key.alias("row_key")), dropped, "row_key", "left_anti")
     # Rows with the same id and text share a key: of these one stays.
     repeated = keys.groupBy("row_key").count().where("count > 1").select("row_key").checkpoint()
