@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ratewright.operators import als as als_ops
 from ratewright.operators.als import AlsParams
@@ -238,3 +239,11 @@ def test_grid_sweep_rows_per_setting_and_resume(spark, tables, scratch_dir):
     assert all(r["rmse"] == pytest.approx(np.sqrt(r["mse"])) for r in first)
     again = model_jobs.als_grid_sweep(lines, scratch_dir, implicit, explicit_grid).collect()
     assert sorted(tuple(r) for r in again) == sorted(tuple(r) for r in first)
+
+
+def test_copies_of_one_pair_are_dealt_out(spark):
+    often = spark.range(2000).selectExpr("1 AS user_id", "2 AS item_id", "CAST(id % 2 AS double) AS rating", "0.5D AS prediction")
+    joined = join_predictions(often, often)
+    per_task = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000**2 and max(per_task) < 2000**2 / 2
+    assert {r["rating"]: r["count"] for r in joined.groupBy("rating").count().collect()} == {0.0: 2_000_000, 1.0: 2_000_000}
