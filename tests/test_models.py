@@ -187,7 +187,12 @@ def test_random_split_is_reproducible_and_near_sixty_percent(spark, tables):
 
 
 def test_blocks_follow_the_ratings_alone():
-    assert [als_ops.block_count(n) for n in (0, 1, 250_000, 250_001, 10**9)] == [1, 1, 1, 2, 4000]
+    assert [als_ops.block_count(n) for n in (0, 1, 250_000, 250_001, 10**9)] == [1, 1, 1, 2, 171]
+
+
+def test_blocks_stay_few_until_a_task_is_full():
+    assert [als_ops.block_count(n, rank=10) for n in (3_000_000, 40_000_000, 80_000_000)] == [12, 12, 21]
+    assert als_ops.block_count(40_000_000, rank=50) == 27
 
 
 def test_random_split_does_not_depend_on_partitions(spark):
