@@ -3,6 +3,7 @@
 import datetime
 
 import os
+import threading
 
 import numpy as np
 import pytest
@@ -246,6 +247,19 @@ def test_grid_sweep_rows_per_setting_and_resume(spark, tables, scratch_dir):
     assert sorted(tuple(r) for r in again) == sorted(tuple(r) for r in first)
 
 
+def test_sweep_fits_settings_side_by_side(spark, tables, scratch_dir, monkeypatch):
+    both, train = threading.Barrier(2, timeout=60), als_ops.als_train
+
+    def wait_and_train(ratings, params):
+        both.wait()
+        return train(ratings, params)
+
+    monkeypatch.setattr(als_ops, "als_train", wait_and_train)
+    grid = [AlsParams(rank=r, max_iter=1) for r in (1, 2)]
+    rows = model_jobs.als_rank_sweep(feed_jobs.rating_lines(spark, tables), scratch_dir, grid=grid).collect()
+    assert sorted(r["rank"] for r in rows) == [1, 2]
+
+
 def test_copies_of_one_pair_are_dealt_out(spark):
     often = spark.range(2000).selectExpr("1 AS user_id", "2 AS item_id", "CAST(id % 2 AS double) AS rating", "0.5D AS prediction")
     joined = join_predictions(often, often)
