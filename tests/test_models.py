@@ -266,3 +266,8 @@ def test_copies_of_one_pair_are_dealt_out(spark):
     per_task = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 2000**2 and max(per_task) < 2000**2 / 2
     assert {r["rating"]: r["count"] for r in joined.groupBy("rating").count().collect()} == {0.0: 2_000_000, 1.0: 2_000_000}
+
+
+def test_joined_ratings_keep_the_sign_of_zero(spark):
+    rows = spark.createDataFrame([(1, 2, 0.0, 1.5), (1, 2, -0.0, 1.5)], "user_id int, item_id int, rating double, prediction double")
+    assert sorted(str(r["rating"]) for r in join_predictions(rows, rows).collect()) == ["-0.0", "-0.0", "0.0", "0.0"]
