@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from ratewright.operators.graph import connected_components
-from ratewright.session import ensure_checkpoint_dir
+from ratewright.session import ensure_checkpoint_dir, run_dir
 
 
 def neighbours(edges: DataFrame) -> DataFrame:
@@ -83,36 +84,54 @@ def _loose_ends(links: DataFrame) -> DataFrame | None:
 
 
 def _supported(links: DataFrame, cores: DataFrame) -> DataFrame:
-    """Per vertex the largest number h of which it has h neighbours of core h or more."""
+    """``id, core, support``: per vertex the largest h of which it has h neighbours of core h or more, and how many it has."""
     near = links.join(cores.select(F.col("id").alias("v"), "core"), "v").groupBy("u", "core").agg(F.count(F.lit(1)).alias("n"))
     at_least = F.sum("n").over(Window.partitionBy("u").orderBy(F.desc("core")))
-    h = near.select("u", F.least("core", at_least).alias("h")).groupBy("u").agg(F.max("h").alias("core"))
-    return h.withColumnRenamed("u", "id")
+    levels = near.select("u", "core", "n", F.least("core", at_least).alias("h"))
+    best = levels.withColumn("best", F.max("h").over(Window.partitionBy("u")))
+    return best.groupBy("u").agg(F.max("best").alias("core"), F.sum(F.when(F.col("core") >= F.col("best"), F.col("n"))).alias("support")).withColumnRenamed("u", "id")
 
 
-def core_numbers(graph_vertices: DataFrame, edges: DataFrame, steps_per_checkpoint: int = 3) -> DataFrame:
+def core_numbers(graph_vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, core``: the largest k such that the vertex is in a set where all have k neighbours or more.
 
     Chains and trees that hang loose have core 1 and are taken off first, whole
-    chains at a time. The others start with their number of neighbours, and each
-    comes down to what its neighbours support until nothing changes.
+    chains at a time. The others start with their number of neighbours. Each knows
+    how many neighbours support its number; one with too few comes down to what
+    they support and tells its neighbours, until none has too few. So a round
+    moves only the links of vertices that come down in it. Rounds are written to the
+    shared folder, so that joins are planned by their real size.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
+    spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
+    folder = run_dir(spark, "core-numbers")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
     links = neighbours(edges).checkpoint()
     linked = _degrees(links).select(F.col("u").alias("id")).checkpoint()
     while (gone := _loose_ends(links)) is not None:
         links = _without(links, gone).checkpoint()
-    cores = _degrees(links).select(F.col("u").alias("id"), F.col("degree").alias("core")).checkpoint()
-    while True:
-        lower = cores
-        for _ in range(steps_per_checkpoint):
-            lower = _supported(links, lower)
-        lower = lower.checkpoint()
-        # Numbers only ever fall, so an equal total means that none has.
-        settled = lower.agg(F.sum("core")).first() == cores.agg(F.sum("core")).first()
-        cores = lower
-        if settled:
-            break
+    # Partitioned by the end that later joins use, links stay where they are.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = links.repartition(partitions, "u").sortWithinPartitions("u").persist(StorageLevel.MEMORY_AND_DISK)
+    first = _degrees(links).select(F.col("u").alias("id"), F.col("degree").alias("core"), F.lit(0).cast("long").alias("support"))
+    cores = written(first, "degrees")
+    n = 0
+    while not (weak := cores.where("support < core")).isEmpty():
+        found = _supported(links.join(weak.select(F.col("id").alias("u")), "u", "left_semi"), cores)
+        found = written(found.select("id", F.col("core").alias("new_core"), F.col("support").alias("new_support")), f"found-{n}")
+        now = cores.join(found, "id", "left").select(
+            "id", F.coalesce("new_core", "core").alias("core"), F.coalesce("new_support", "support").alias("support")
+        )
+        fallen = weak.join(found, "id").where("new_core < core").select(F.col("id").alias("u"), F.col("core").alias("before"), "new_core")
+        told = links.join(fallen, "u").select(F.col("v").alias("id"), "before", "new_core")
+        lost = told.join(now, "id").where("new_core < core and core <= before").groupBy("id").agg(F.count(F.lit(1)).alias("n_lost"))
+        cores = written(now.join(lost, "id", "left").select("id", "core", (F.col("support") - F.coalesce("n_lost", F.lit(0))).alias("support")), f"cores-{n}")
+        n += 1
+    links.unpersist()
     known = linked.join(cores, "id", "left").select("id", F.coalesce("core", F.lit(1)).alias("core"))
     return graph_vertices.select("id").join(known, "id", "left").select("id", F.coalesce("core", F.lit(0)).cast("int").alias("core"))
 

@@ -1,5 +1,6 @@
 """Graph completion, degrees and connected components."""
 
+import glob
 import os
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 
 from ratewright.operators import graph, network
 from ratewright.plans import graph_jobs
+from ratewright.session import shared_dir
 
 
 def _edges(spark, pairs):
@@ -140,3 +142,15 @@ def test_network_without_edges(spark, scratch_dir):
     assert {tuple(r) for r in network.core_numbers(vertices, edges).collect()} == {(1, 0), (2, 0)}
     assert {tuple(r) for r in network.triangles(vertices, edges).collect()} == {(1, 0, 0, None), (2, 0, 0, None)}
     assert {tuple(r) for r in network.hops_from(vertices, edges, 1, f"{scratch_dir}/hops").collect()} == {(1, 0), (2, None)}
+
+
+def test_a_round_of_core_numbers_works_only_on_vertices_that_come_down(spark):
+    # A ladder of twelve rungs comes down from both ends, four vertices a round.
+    sides = [(i, i + 1) for i in range(11)] + [(100 + i, 101 + i) for i in range(11)]
+    edges = spark.createDataFrame(sides + [(i, 100 + i) for i in range(12)], "src bigint, dst bigint")
+    vertices = edges.selectExpr("src id").union(edges.selectExpr("dst id")).distinct()
+    runs = f"{shared_dir(spark).removeprefix('file:')}/ratewright/core-numbers/*"
+    earlier = set(glob.glob(runs))
+    assert {r["core"] for r in network.core_numbers(vertices, edges).collect()} == {2}
+    (run,) = set(glob.glob(runs)) - earlier
+    assert [spark.read.parquet(f"{run}/found-{n}").count() for n in range(3)] == [24, 4, 4]
