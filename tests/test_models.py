@@ -271,3 +271,14 @@ def test_copies_of_one_pair_are_dealt_out(spark):
 def test_joined_ratings_keep_the_sign_of_zero(spark):
     rows = spark.createDataFrame([(1, 2, 0.0, 1.5), (1, 2, -0.0, 1.5)], "user_id int, item_id int, rating double, prediction double")
     assert sorted(str(r["rating"]) for r in join_predictions(rows, rows).collect()) == ["-0.0", "-0.0", "0.0", "0.0"]
+
+
+def test_fits_of_high_rank_share_the_blocks_of_their_input(spark, tables, scratch_dir, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(model_jobs, "deal_out", lambda *a, f=model_jobs.deal_out: dealt.append(a) or f(*a))
+    grid = [AlsParams(rank=r, max_iter=3, reg=0.01) for r in (30, 31)]
+    lines = feed_jobs.rating_lines(spark, tables)
+    rows = model_jobs.als_rank_sweep(lines, scratch_dir, grid=grid).collect()
+    assert {r["rank"] for r in rows} == {30, 31} and len(dealt) == 1
+    again = model_jobs.als_rank_sweep(lines, scratch_dir, grid=grid).collect()
+    assert sorted(again) == sorted(rows) and len(dealt) == 1
